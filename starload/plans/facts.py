@@ -51,7 +51,7 @@ def scoped_headers(headers: DataFrame, rules: LoadRules = DEFAULT_RULES) -> Data
 def scoped_lines(lines: DataFrame, headers: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
     """Order lines joined to their in-scope headers; nulls never match."""
     h = scoped_headers(headers, rules).select(
-        *ORDER_KEY_PARTS, "customer_id", "salesrep_id", "nature", "issue_date", "delivery_date"
+        *ORDER_KEY_PARTS, "customer_id", "salesrep_id", "nature", "issue_date", "delivery_date", "changed_at"
     )
     return lines.join(h, ORDER_KEY_PARTS, "inner")
 
@@ -133,8 +133,10 @@ def fact_rows_before_dedup(
     headers: DataFrame | None = None,
     returns: DataFrame | None = None,
     by_line: bool = False,
+    carry: tuple[str, ...] = (),
 ) -> tuple[DataFrame, DataFrame]:
-    """Loadable candidate rows (with ``line_no``) and the quarantined lines."""
+    """Loadable candidate rows (with ``line_no`` and the ``carry`` columns of
+    the lines) and the quarantined lines."""
     lines = src.erp_order_item if lines is None else lines
     headers = src.erp_order if headers is None else headers
     returns = src.erp_return if returns is None else returns
@@ -145,7 +147,7 @@ def fact_rows_before_dedup(
         *[c for c in good.columns if c not in MEASURES], *[zero_if_missing(m).alias(m) for m in MEASURES]
     )
     resolved = resolve_reason(measured, returns, dims, rules, by_line)
-    rows = resolved.select(*FACT_COLUMNS, "line_no")
+    rows = resolved.select(*FACT_COLUMNS, "line_no", *carry)
     quarantined = bad.select("item_key", "branch_id", "series", "order_no", "product_id", "line_no", "rule")
     return rows, quarantined.distinct()
 
