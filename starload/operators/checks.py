@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.operators.quarantine import with_presence
 from starload.schema import TableSpec
 
 
@@ -20,27 +21,43 @@ class ConstraintError(RuntimeError):
     """A batch breaks a warehouse constraint; nothing of it was committed."""
 
 
-def violations(df: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame] | None = None) -> dict[str, int]:
+def violations(
+    df: DataFrame,
+    spec: TableSpec,
+    parents: Mapping[str, DataFrame] | None = None,
+    extra: Mapping[str, F.Column] | None = None,
+    counts: dict[str, int] | None = None,
+) -> dict[str, int]:
     """Number of rows breaking each constraint of ``spec`` (zero counts omitted).
 
+    ``extra`` names further boolean columns to count in the same pass; their
+    counts are stored in ``counts``.
+
     ``parents`` maps a foreign-key column to the parent table, keyed by the
-    same column name; a null child value passes.
+    same column name; a null child value passes. Presence flags come from
+    left joins to the (unique) parent keys, and every count from one
+    aggregation, so the whole check is a single job.
     """
+    flagged = df
+    for column in parents or {}:
+        flagged = with_presence(flagged, parents[column], column, f"_has_{column}")
     aggs = [F.count(F.lit(1)).alias("rows"), F.count_distinct(*spec.key).alias("keys")]
-    aggs.append(F.count_if(F.lit(False) if not spec.key else _any_null(spec.key)).alias("null_key"))
+    aggs.append(F.count_if(_any_null(spec.key)).alias("null_key"))
     for c in spec.required:
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"not_null:{c}"))
     for c, limit in spec.max_lengths.items():
         aggs.append(F.count_if(F.length(c) > limit).alias(f"length:{c}"))
-    row = df.agg(*aggs).collect()[0].asDict()
-    found = {k: int(v) for k, v in row.items() if k not in ("rows", "keys") and v}
+    for column in parents or {}:
+        aggs.append(F.count_if(F.col(column).isNotNull() & ~F.col(f"_has_{column}")).alias(f"foreign_key:{column}"))
+    for name, cond in (extra or {}).items():
+        aggs.append(F.count_if(cond).alias(f"extra:{name}"))
+    row = flagged.agg(*aggs).collect()[0].asDict()
+    if counts is not None:
+        counts.update({k[len("extra:"):]: int(v) for k, v in row.items() if k.startswith("extra:")})
+    found = {k: int(v) for k, v in row.items() if k not in ("rows", "keys") and not k.startswith("extra:") and v}
     duplicates = int(row["rows"]) - int(row["keys"]) - int(row["null_key"])
     if duplicates > 0:
         found["primary_key"] = duplicates
-    for column, parent in (parents or {}).items():
-        missing = df.where(F.col(column).isNotNull()).join(parent.select(column), column, "left_anti").count()
-        if missing:
-            found[f"foreign_key:{column}"] = missing
     return found
 
 
@@ -51,8 +68,14 @@ def _any_null(cols) -> F.Column:
     return cond
 
 
-def assert_valid(df: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame] | None = None) -> None:
+def assert_valid(
+    df: DataFrame,
+    spec: TableSpec,
+    parents: Mapping[str, DataFrame] | None = None,
+    extra: Mapping[str, F.Column] | None = None,
+    counts: dict[str, int] | None = None,
+) -> None:
     """Raises :class:`ConstraintError` if ``df`` breaks a constraint of ``spec``."""
-    found = violations(df, spec, parents)
+    found = violations(df, spec, parents, extra, counts)
     if found:
         raise ConstraintError(f"{spec.name}: constraint violations {found}")

@@ -82,26 +82,33 @@ def _quarantine_rows(table: str, bad: DataFrame, key: list[str], run_id: str) ->
 
 
 def record_quarantine(wh: Warehouse, table: str, bad: DataFrame, key: list[str], run_id: str) -> int:
-    """Appends quarantined rows; returns the number of distinct rows (any rule)."""
-    written = wh.append_batch("quarantine", _quarantine_rows(table, bad, key, run_id), run_id)
-    if written == 0:
-        return 0
-    mine = wh.read("quarantine").where((F.col("run_id") == run_id) & (F.col("table_name") == table))
-    return mine.select("row_json").distinct().count()
+    """Appends quarantined rows; returns the number of distinct rows (any rule),
+    counted on the rows as written."""
+    counted = {"n": 0}
+
+    def count_rows(written: DataFrame) -> None:
+        counted["n"] = written.select("row_json").distinct().count()
+
+    wh.append_batch("quarantine", _quarantine_rows(table, bad, key, run_id), run_id, validate=count_rows)
+    return counted["n"]
 
 
 def load_dimension(wh: Warehouse, name: str, built: Built, run_id: str) -> TableRun:
-    """Upserts one dimension; writes a new version only if something changed."""
+    """Upserts one dimension; writes a new version only if something changed.
+
+    One aggregation over the merged table both checks its constraints and
+    counts inserts and updates; the write follows only if there are changes
+    (or the table was never written).
+    """
     run = TableRun(name, started_at=_now())
     spec = WAREHOUSE[name]
-    target = wh.read(name)
-    merged = upsert(built.rows, target, list(spec.key), COMPARED[name])
-    counts = {r["action"]: r["count"] for r in merged.groupBy("action").count().collect()}
-    run.inserted, run.updated = int(counts.get(INSERT, 0)), int(counts.get(UPDATE, 0))
+    merged = upsert(built.rows, wh.read(name), list(spec.key), COMPARED[name])
+    counts: dict[str, int] = {}
+    actions = {INSERT: F.col("action") == INSERT, UPDATE: F.col("action") == UPDATE}
+    assert_valid(merged, spec, extra=actions, counts=counts)
+    run.inserted, run.updated = counts[INSERT], counts[UPDATE]
     if run.inserted or run.updated or not wh.exists(name):
-        table = merged.drop("action")
-        assert_valid(table, spec)
-        wh.write_version(name, table, run_id)
+        wh.write_version(name, merged.drop("action"), run_id)
     run.quarantined = record_quarantine(wh, name, built.quarantine, list(spec.key), run_id)
     run.finished_at = _now()
     return run
@@ -177,6 +184,19 @@ def write_run_log(wh: Warehouse, runs: list[TableRun], run_id: str) -> None:
     wh.append_batch("etl_run_log", wh.spark.createDataFrame(rows, RUN_LOG_SCHEMA), run_id)
 
 
+def load_dimensions(wh: Warehouse, src: ErpSource, run_id: str, rules: LoadRules = DEFAULT_RULES) -> list[TableRun]:
+    """Upserts the six dimensions in dependency order (activities before
+    the customers that reference them)."""
+    runs = []
+    for name in DIMENSIONS:
+        if name == "dim_customer":
+            built = dimensions.dim_customer(src, wh.read("dim_activity"))
+        else:
+            built = _DIMENSION_BUILDERS[name](src, rules)
+        runs.append(load_dimension(wh, name, built, run_id))
+    return runs
+
+
 def load_warehouse(
     wh: Warehouse,
     src: ErpSource,
@@ -210,6 +230,24 @@ def load_warehouse(
     return runs
 
 
+def source_as_of(src: ErpSource, moment: datetime) -> ErpSource:
+    """The extract as it stood at ``moment``: headers last changed and
+    returns registered before it (lines come with their headers)."""
+    stamp = F.lit(moment)
+    return src.with_table("erp_order", src.erp_order.where(F.col("changed_at") < stamp)).with_table(
+        "erp_return", src.erp_return.where(F.col("registered_at") < stamp)
+    )
+
+
+def scheduled_runs(wh: Warehouse, src: ErpSource, moments: list[datetime], rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """Runs the whole load once per scheduled moment over the extract as it
+    stood then; returns the run log of all runs. Each run adds the orders
+    invoiced since the previous one and upserts the customers."""
+    for i, moment in enumerate(sorted(moments)):
+        load_warehouse(wh, source_as_of(src, moment), rules, run_id=f"run{i:04d}-{uuid.uuid4().hex[:8]}")
+    return wh.read("etl_run_log")
+
+
 _DIMENSION_BUILDERS = {
     "dim_branch": lambda src, rules: dimensions.dim_branch(src),
     "dim_activity": lambda src, rules: dimensions.dim_activity(src),

@@ -41,6 +41,7 @@ class Commit:
     path: str
     n_rows: int
     seq: int
+    run_id: str = ""
 
 
 class Warehouse:
@@ -51,6 +52,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.schemas = {name: spec.schema for name, spec in WAREHOUSE.items()}
         self.schemas.update(schemas or {})
+        self._log: list[Commit] | None = None
 
     # -- commit log -------------------------------------------------------
     @property
@@ -58,21 +60,34 @@ class Warehouse:
         return f"{self.root}/_commits"
 
     def commits(self, table: str) -> list[Commit]:
-        """Committed folders of ``table`` in commit order (a handful of rows)."""
+        """Committed folders of ``table`` in commit order.
+
+        The log is read once per Warehouse object and then kept up to date by
+        its own commits (one writer per warehouse at a time).
+        """
+        if self._log is None:
+            self._log = self._read_log()
+        return [c for c in self._log if c.table_name == table]
+
+    def _read_log(self) -> list[Commit]:
         try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path)
-            rows = log.where(F.col("table_name") == table).select("kind", "path", "n_rows", "seq").collect()
+            rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path).select(
+                "table_name", "kind", "path", "n_rows", "seq", "run_id"
+            ).collect()
         except AnalysisException:
             return []
-        found = [Commit(table, r["kind"], r["path"], r["n_rows"], r["seq"]) for r in rows]
+        found = [Commit(r["table_name"], r["kind"], r["path"], r["n_rows"], r["seq"], r["run_id"]) for r in rows]
         return sorted(found, key=lambda c: c.seq)
 
     def _commit(self, table: str, kind: str, path: str, run_id: str, n_rows: int) -> None:
+        seq = time.time_ns()
         record = self.spark.createDataFrame(
-            [(table, kind, path, run_id, int(n_rows), time.time_ns())],
+            [(table, kind, path, run_id, int(n_rows), seq)],
             "table_name string, kind string, path string, run_id string, n_rows bigint, seq bigint",
         ).withColumn("committed_at", F.current_timestamp())
         record.coalesce(1).write.mode("append").parquet(self.commit_path)
+        self.commits(table)
+        self._log.append(Commit(table, kind, path, int(n_rows), seq, run_id))
 
     # -- reading ----------------------------------------------------------
     def live_folders(self, table: str) -> list[str]:
@@ -85,6 +100,10 @@ class Warehouse:
                 live.append(c)
         return [c.path for c in live if c.n_rows > 0]
 
+    def committed(self, table: str, run_id: str) -> bool:
+        """Has ``run_id`` committed anything to ``table``?"""
+        return any(c.run_id == run_id for c in self.commits(table))
+
     def exists(self, table: str) -> bool:
         return bool(self.commits(table))
 
@@ -144,7 +163,8 @@ class Warehouse:
         if validate is not None and n_rows > 0:
             schema = StructType(list(self.schemas[table].fields) + _partition_fields(self._partitions(table)))
             validate(self.spark.read.schema(schema).parquet(folder).select(*self.schemas[table].names))
-        self._commit(table, kind, folder, run_id, n_rows)
+        if n_rows > 0:
+            self._commit(table, kind, folder, run_id, n_rows)
         return n_rows
 
     def write_uncommitted(self, table: str, df: DataFrame, run_id: str) -> str:
