@@ -27,11 +27,14 @@ def violations(
     parents: Mapping[str, DataFrame] | None = None,
     extra: Mapping[str, F.Column] | None = None,
     counts: dict[str, int] | None = None,
+    scope: F.Column | None = None,
 ) -> dict[str, int]:
     """Number of rows breaking each constraint of ``spec`` (zero counts omitted).
 
     ``extra`` names further boolean columns to count in the same pass; their
-    counts are stored in ``counts``.
+    counts are stored in ``counts``. ``scope``, if given, limits the column
+    checks (required, length, foreign key) to the rows this write changes;
+    rows kept as stored are not re-judged. The key check covers every row.
 
     ``parents`` maps a foreign-key column to the parent table, keyed by the
     same column name; a null child value passes. Presence flags come from
@@ -43,12 +46,14 @@ def violations(
         flagged = with_presence(flagged, parents[column], column, f"_has_{column}")
     aggs = [F.count(F.lit(1)).alias("rows"), F.count_distinct(*spec.key).alias("keys")]
     aggs.append(F.count_if(_any_null(spec.key)).alias("null_key"))
+    in_scope = F.lit(True) if scope is None else scope
     for c in spec.required:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"not_null:{c}"))
+        aggs.append(F.count_if(in_scope & F.col(c).isNull()).alias(f"not_null:{c}"))
     for c, limit in spec.max_lengths.items():
-        aggs.append(F.count_if(F.length(c) > limit).alias(f"length:{c}"))
+        aggs.append(F.count_if(in_scope & (F.length(c) > limit)).alias(f"length:{c}"))
     for column in parents or {}:
-        aggs.append(F.count_if(F.col(column).isNotNull() & ~F.col(f"_has_{column}")).alias(f"foreign_key:{column}"))
+        broken = F.col(column).isNotNull() & ~F.col(f"_has_{column}")
+        aggs.append(F.count_if(in_scope & broken).alias(f"foreign_key:{column}"))
     for name, cond in (extra or {}).items():
         aggs.append(F.count_if(cond).alias(f"extra:{name}"))
     row = flagged.agg(*aggs).collect()[0].asDict()
@@ -74,8 +79,9 @@ def assert_valid(
     parents: Mapping[str, DataFrame] | None = None,
     extra: Mapping[str, F.Column] | None = None,
     counts: dict[str, int] | None = None,
+    scope: F.Column | None = None,
 ) -> None:
     """Raises :class:`ConstraintError` if ``df`` breaks a constraint of ``spec``."""
-    found = violations(df, spec, parents, extra, counts)
+    found = violations(df, spec, parents, extra, counts, scope)
     if found:
         raise ConstraintError(f"{spec.name}: constraint violations {found}")

@@ -171,7 +171,15 @@ def build_all(src: ErpSource, rules: LoadRules = DEFAULT_RULES) -> dict[str, Bui
 
 
 def fresh_dimensions(src: ErpSource, rules: LoadRules = DEFAULT_RULES) -> Dimensions:
-    """The dimension rows of a first load, as lazy DataFrames."""
+    """The dimension rows of a first load, as lazy DataFrames (built once per
+    source object and rules)."""
+    memo_key = ("fresh_dimensions", rules)
+    if memo_key not in src.memo:
+        src.memo[memo_key] = _fresh_dimensions(src, rules)
+    return src.memo[memo_key]
+
+
+def _fresh_dimensions(src: ErpSource, rules: LoadRules) -> Dimensions:
     built = build_all(src, rules)
     return Dimensions(
         branch=built["dim_branch"].rows,

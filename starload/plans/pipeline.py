@@ -96,16 +96,18 @@ def record_quarantine(wh: Warehouse, table: str, bad: DataFrame, key: list[str],
 def load_dimension(wh: Warehouse, name: str, built: Built, run_id: str) -> TableRun:
     """Upserts one dimension; writes a new version only if something changed.
 
-    One aggregation over the merged table both checks its constraints and
-    counts inserts and updates; the write follows only if there are changes
-    (or the table was never written).
+    One aggregation over the merged table both checks the rows this run
+    inserts or updates and counts them; the write follows only if there are
+    changes (or the table was never written). Retained and unchanged rows are
+    kept as stored.
     """
     run = TableRun(name, started_at=_now())
     spec = WAREHOUSE[name]
     merged = upsert(built.rows, wh.read(name), list(spec.key), COMPARED[name])
     counts: dict[str, int] = {}
     actions = {INSERT: F.col("action") == INSERT, UPDATE: F.col("action") == UPDATE}
-    assert_valid(merged, spec, extra=actions, counts=counts)
+    changed = F.col("action").isin(INSERT, UPDATE)
+    assert_valid(merged, spec, extra=actions, counts=counts, scope=changed)
     run.inserted, run.updated = counts[INSERT], counts[UPDATE]
     if run.inserted or run.updated or not wh.exists(name):
         wh.write_version(name, merged.drop("action"), run_id)

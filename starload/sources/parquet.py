@@ -8,7 +8,6 @@ Catalyst can push filters into the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starload.schema import SOURCE_SCHEMAS
@@ -18,16 +17,17 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Selects the declared columns in declared order, cast to declared types.
 
     A declared column the input lacks comes out as a typed null, so older
-    extracts without, say, ``line_no`` still load.
+    extracts without, say, ``line_no`` still load. The projection is one
+    ``selectExpr``; casts to the type a column already has are removed by
+    the optimizer.
     """
     present = {c.lower() for c in df.columns}
-    cols = []
+    exprs = []
     for f in schema.fields:
-        if f.name.lower() in present:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+        type_sql = f.dataType.simpleString()
+        source = f"`{f.name}`" if f.name.lower() in present else "NULL"
+        exprs.append(f"CAST({source} AS {type_sql}) AS `{f.name}`")
+    return df.selectExpr(*exprs)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -38,14 +38,16 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 class ErpSource:
     """The operational tables of one extract folder (``<folder>/<table>.parquet``).
 
-    Tables are read lazily and each access returns a fresh DataFrame, so the
-    same source can feed several plans without caching whole tables.
+    Every access builds a fresh scan, so a table can appear several times in
+    one plan (self-joins) without attribute clashes; ``memo`` holds plans
+    derived once per source object, such as the first-load dimensions.
     """
 
     def __init__(self, spark: SparkSession, folder: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._overrides = dict(overrides or {})
+        self.memo: dict[object, object] = {}
 
     def table(self, name: str) -> DataFrame:
         if name in self._overrides:
