@@ -59,14 +59,23 @@ def scoped_lines(lines: DataFrame, headers: DataFrame, rules: LoadRules = DEFAUL
 def candidate_lines(
     lines: DataFrame, headers: DataFrame, dims: Dimensions, rules: LoadRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Scoped lines of known products, with item key and quarantine annotation."""
-    joined = scoped_lines(lines, headers, rules).join(dims.product.select("product_id"), "product_id", "left_semi")
-    joined = joined.withColumn("item_key", item_key(rules))
-    flagged = quarantine.with_presence(joined, dims.branch, "branch_id", "_known_branch")
-    flagged = quarantine.with_presence(flagged, dims.customer, "customer_id", "_known_customer")
-    flagged = quarantine.with_presence(flagged, dims.salesrep, "salesrep_id", "_known_salesrep")
+    """Scoped lines of known products, with item key and quarantine annotation.
+
+    Every quarantine rule depends on header columns only (a line's branch is
+    its header's), so the dimension lookups run on the filtered headers,
+    which are far fewer than lines, and the flags travel with the join. Lines
+    are narrowed to known products before they meet the headers.
+    """
+    h = scoped_headers(headers, rules).select(
+        *ORDER_KEY_PARTS, "customer_id", "salesrep_id", "nature", "issue_date", "delivery_date", "changed_at"
+    )
+    h = quarantine.with_presence(h, dims.branch, "branch_id", "_known_branch")
+    h = quarantine.with_presence(h, dims.customer, "customer_id", "_known_customer")
+    h = quarantine.with_presence(h, dims.salesrep, "salesrep_id", "_known_salesrep")
+    known = lines.join(dims.product.select("product_id"), "product_id", "left_semi")
+    joined = known.join(h, ORDER_KEY_PARTS, "inner").withColumn("item_key", item_key(rules))
     annotated = quarantine.annotate(
-        flagged,
+        joined,
         [
             ("unknown_branch", ~F.col("_known_branch")),
             ("unknown_customer", ~F.col("_known_customer")),
