@@ -27,6 +27,7 @@ from starload.plans.dimensions import Built, Dimensions
 from starload.plans.warehouse import Warehouse
 from starload.rules import DEFAULT_RULES, LoadRules
 from starload.schema import DIMENSIONS, WAREHOUSE, struct
+from starload.session import checkpoint_folder
 from starload.sources import ErpSource
 
 QUARANTINE_SCHEMA = struct("table_name string, row_key string, rule string, row_json string, run_id string")
@@ -145,6 +146,7 @@ def append_fact(
     spec = WAREHOUSE["fact_sales_item"]
     fresh = new_rows(candidates, wh.read("fact_sales_item"), ["item_key"])
     if batches > 1:
+        checkpoint_folder(wh.spark)
         fresh = fresh.checkpoint()
     parents = fact_parents(dims)
     inserted = 0
@@ -186,10 +188,13 @@ def write_run_log(wh: Warehouse, runs: list[TableRun], run_id: str) -> None:
     wh.append_batch("etl_run_log", wh.spark.createDataFrame(rows, RUN_LOG_SCHEMA), run_id)
 
 
-def load_dimensions(wh: Warehouse, src: ErpSource, run_id: str, rules: LoadRules = DEFAULT_RULES) -> list[TableRun]:
+def load_dimensions(
+    wh: Warehouse, src: ErpSource, run_id: str, rules: LoadRules = DEFAULT_RULES, runs: list[TableRun] | None = None
+) -> list[TableRun]:
     """Upserts the six dimensions in dependency order (activities before
-    the customers that reference them)."""
-    runs = []
+    the customers that reference them); appends each table's metrics to
+    ``runs`` as soon as it is loaded."""
+    runs = [] if runs is None else runs
     for name in DIMENSIONS:
         if name == "dim_customer":
             built = dimensions.dim_customer(src, wh.read("dim_activity"))
@@ -209,23 +214,18 @@ def load_warehouse(
 ) -> list[TableRun]:
     """One whole run; returns per-table metrics and appends them to the run log.
 
-    A failure logs the failing table with status ``failed`` and re-raises.
+    A failure logs the first table not loaded with status ``failed`` and
+    re-raises.
     """
     run_id = run_id or uuid.uuid4().hex
     runs: list[TableRun] = []
-    current = "dim_branch"
     try:
-        for name in DIMENSIONS:
-            current = name
-            if name == "dim_customer":
-                built = dimensions.dim_customer(src, wh.read("dim_activity"))
-            else:
-                built = _DIMENSION_BUILDERS[name](src, rules)
-            runs.append(load_dimension(wh, name, built, run_id))
-        current = "fact_sales_item"
+        load_dimensions(wh, src, run_id, rules, runs)
         runs.append(load_fact(wh, src, run_id, rules, fact_batches, stop_after))
     except Exception:
-        runs.append(TableRun(current, status="failed", started_at=_now(), finished_at=_now()))
+        tables = list(DIMENSIONS) + ["fact_sales_item"]
+        failed = tables[len(runs)] if len(runs) < len(tables) else tables[-1]
+        runs.append(TableRun(failed, status="failed", started_at=_now(), finished_at=_now()))
         write_run_log(wh, runs, run_id)
         raise
     write_run_log(wh, runs, run_id)
@@ -272,6 +272,7 @@ def replace_fact_rows(wh: Warehouse, batch: DataFrame, run_id: str) -> dict[str,
     reads. Returns the numbers of rows replaced and added.
     """
     merged = replace_by_key(batch, wh.read("fact_sales_item"), ["item_key"])
+    checkpoint_folder(wh.spark)
     merged = merged.checkpoint()
     counts = {r["action"]: r["count"] for r in merged.groupBy("action").count().collect()}
     wh.write_version("fact_sales_item", merged.drop("action"), run_id)

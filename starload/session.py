@@ -35,17 +35,20 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "starl
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session names none (a local test run), a fresh temporary folder
-    is created and registered as the checkpoint folder.
+    Only a local session (tests, a laptop) that names none gets a fresh
+    temporary folder registered as its checkpoint folder; on a cluster a
+    missing setting is an error, since a machine-local folder would not
+    survive the loss of an executor.
     """
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = tempfile.mkdtemp(prefix="starload-")
-        spark.sparkContext.setCheckpointDir(folder)
-        folder = spark.sparkContext.getCheckpointDir() or folder
-    return folder.rstrip("/")
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(folder)
+        return folder.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starload-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
