@@ -276,11 +276,14 @@ def dropped_lines_report(src: ErpSource, dims: Dimensions, rules: LoadRules = DE
         F.col("nature").isin(list(rules.natures)).alias("_n"),
         F.lit(True).alias("_h"),
     )
-    paired = lines.select("_line_id", *ORDER_KEY).join(headers, ORDER_KEY, "inner")
+    # A left join keeps lines without a header (``any_header`` stays null),
+    # so these flags already cover every line and start the join chain.
+    paired = lines.select("_line_id", *ORDER_KEY).join(headers, ORDER_KEY, "left")
     status_ok = F.coalesce(F.col("_s"), F.lit(False))
     year_ok = status_ok & F.coalesce(F.col("_y"), F.lit(False))
     nature_ok = year_ok & F.coalesce(F.col("_n"), F.lit(False))
     header_flags = paired.groupBy("_line_id").agg(
+        F.max("_h").alias("any_header"),
         F.max(status_ok).alias("any_status"),
         F.max(year_ok).alias("any_year"),
         F.max(nature_ok).alias("any_nature"),
@@ -292,13 +295,12 @@ def dropped_lines_report(src: ErpSource, dims: Dimensions, rules: LoadRules = DE
         "_line_id", F.lit(True).alias("won")
     )
     flagged = (
-        lines.select("_line_id")
-        .join(header_flags, "_line_id", "left")
+        header_flags
         .join(passing, "_line_id", "left")
         .join(winners, "_line_id", "left")
     )
     stage = (
-        F.when(F.col("any_status").isNull(), F.lit("no_header"))
+        F.when(F.col("any_header").isNull(), F.lit("no_header"))
         .when(~F.col("any_status"), F.lit("status"))
         .when(~F.col("any_year"), F.lit("year"))
         .when(~F.col("any_nature"), F.lit("nature"))
