@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_SPACE_BYTE = re.compile(rb"[\x20\x09-\x0D]")
+
 
 def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -35,3 +38,16 @@ def free_name(df: DataFrame, base: str) -> str:
 def utf8(text: Column) -> Column:
     """The text's UTF-8 bytes; a null text has none."""
     return F.coalesce(text.cast("binary"), F.lit(b""))
+
+
+def word_blocks(data: bytes, size: int = 1 << 22) -> Iterator[list[bytes]]:
+    """The words of a UTF-8 text, in lists of a few megabytes of text each.
+
+    So the memory for a very long text stays bounded, but for the text itself.
+    """
+    start = 0
+    while start < len(data):
+        space = _SPACE_BYTE.search(data, start + size)
+        end = space.start() if space else len(data)
+        yield data[start:end].split()
+        start = end

@@ -6,10 +6,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm import curriculum, histogram_shards, line_frequency, perspectives
+from starload.llm import curriculum, decontamination, histogram_shards, language_id, line_frequency, perspectives, simhash, warc
 from starload.session import scratch_folder
 
 #: Weights of a mix's sources over the training run, taken in turn. Their
@@ -55,3 +55,43 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def _fold(folds: int) -> Column:
+    """A document's part of the table, from its id alone."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    marked = simhash.with_fingerprint(_table(spark, folder, "documents").select("doc_id", "text"), shingle=3)
+    grouped = simhash.group_near_duplicates(marked.drop("text"), scratch_folder(spark, "simhash"), distance=2)
+    return grouped.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(_fold(5) == 0, F.lit(False))
+    model = language_id.train(language_id.training_words(docs.where(~held_out)))
+    return language_id.identify(docs.select("doc_id", "text", held_out.alias("held_out")), model).select(
+        "doc_id", "held_out", "lang_pred", "score")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives all pages and lists the records as read back from the archives."""
+    archives = warc.write_archives(_table(spark, folder, "pages"), scratch_folder(spark, "warc"))
+    return warc.read_archives(archives).select(
+        F.col("page_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"), "target_uri",
+    )
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document stands in windows of ten words of the benchmark."""
+    docs, items = _table(spark, folder, "documents"), _table(spark, folder, "benchmark")
+    found = decontamination.find_contamination(docs.select("doc_id", "text"), items, scratch_folder(spark, "benchmark"), window=10)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
+    )

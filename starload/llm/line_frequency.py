@@ -130,7 +130,7 @@ def drop_frequent_lines(
     )
     found = rows.join(lost, F.col(host_key).eqNullSafe(F.col("lost_host")) & (F.col(text_key) == F.col("lost_key")), "left")
     rest = F.filter(F.split(F.col(f"`{text}`"), "\n"), lambda line: ~F.array_contains("lost_lines", _line_hash(line)))
-    lost_chars = F.when(F.col(f"`{text}`").isNotNull(), F.coalesce("lost_sum", F.lit(0))).otherwise(0)
+    lost_chars = F.coalesce("lost_sum", F.lit(0))
     return found.withColumns({
         "clean_text": F.when(F.col("lost_lines").isNull(), F.col(f"`{text}`")).otherwise(F.array_join(rest, "\n")),
         "lost_chars": lost_chars,
