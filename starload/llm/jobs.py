@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm import curriculum, decontamination, histogram_shards, language_id, line_frequency, perspectives, simhash, warc
+from starload.llm import (
+    curriculum, decontamination, histogram_shards, interpolated_lm, language_id, line_frequency, perspectives, simhash, warc,
+)
 from starload.session import scratch_folder
 
 #: Weights of a mix's sources over the training run, taken in turn. Their
@@ -95,3 +97,10 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
     )
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is to a language model of nine tenths of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", (F.coalesce(_fold(10), F.lit(1)) - 1).alias("fold"))
+    scored = interpolated_lm.score_texts(docs, scratch_folder(spark, "lm"))
+    return scored.select("doc_id", (F.col("fold") < 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
