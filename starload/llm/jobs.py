@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm import (
-    curriculum, decontamination, histogram_shards, interpolated_lm, language_id, line_frequency, perspectives, simhash, warc,
+    curriculum, decontamination, histogram_shards, interpolated_lm, language_id, line_frequency, perspectives, repeated_bytes, simhash, warc,
 )
 from starload.session import scratch_folder
 
@@ -104,3 +104,9 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text", (F.coalesce(_fold(10), F.lit(1)) - 1).alias("fold"))
     scored = interpolated_lm.score_texts(docs, scratch_folder(spark, "lm"))
     return scored.select("doc_id", (F.col("fold") < 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document once strings of 200 bytes that stand anywhere else are removed."""
+    cut = repeated_bytes.remove_repeats(_table(spark, folder, "documents"), scratch_folder(spark, "repeats"), length=200)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
