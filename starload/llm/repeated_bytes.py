@@ -110,7 +110,7 @@ def _near_sample(block: _Block, samples: np.ndarray, repeated: np.ndarray) -> np
     edge = np.zeros(len(block.bytes) + 1, np.int32)
     np.add.at(edge, np.maximum(samples[repeated] - PERIOD + 1, 0), 1)
     np.add.at(edge, samples[repeated] + 1, -1)
-    return np.cumsum(edge[:-1]) > 0
+    return np.cumsum(edge[:-1], dtype=np.int32) > 0
 
 
 def _ask(block: str, hashes: np.ndarray, ranges: int) -> pd.DataFrame:
@@ -152,7 +152,7 @@ def _repeated(replies: list, hashes: np.ndarray) -> np.ndarray:
     return np.concatenate(bits)[place].astype(bool)
 
 
-def remove_repeats(docs: DataFrame, scratch: str, doc_id: str = "doc_id", text: str = "text", length: int = 200, block_bytes: int = 1 << 24) -> DataFrame:
+def remove_repeats(docs: DataFrame, scratch: str, doc_id: str = "doc_id", text: str = "text", length: int = 200, block_bytes: int = 1 << 23) -> DataFrame:
     """Removes each byte covered by a ``length``-byte string that also starts anywhere else.
 
     Returns, for each row, the id, ``n_bytes`` (of the UTF-8 text), ``n_removed``,
@@ -203,11 +203,11 @@ def remove_repeats(docs: DataFrame, scratch: str, doc_id: str = "doc_id", text:
             edge = np.zeros(len(block.bytes) + 1, np.int32)
             edge[at] += 1
             edge[at + length] -= 1
-            gone = np.cumsum(edge[:-1]) > 0
+            gone = np.cumsum(edge[:-1], dtype=np.int32) > 0
             first = gone & ~np.r_[False, gone[:-1]]
             inside = block.starts[block.starts < len(gone)]
             first[inside] = gone[inside]
-            removed, spans = (np.r_[0, np.cumsum(x)] for x in (gone, first))
+            removed, spans = (np.r_[np.int32(0), np.cumsum(x, dtype=np.int32)] for x in (gone, first))
             kept = [block.bytes[a:b][~gone[a:b]].tobytes() for a, b in zip(block.starts, block.ends)]
             yield pd.DataFrame({
                 "id": block.ids, "n_bytes": block.ends - block.starts, "n_removed": removed[block.ends] - removed[block.starts],
