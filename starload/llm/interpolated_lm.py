@@ -207,7 +207,7 @@ def score_blocks(batches: Iterator[pd.DataFrame], weights: np.ndarray, tokens: i
             })
 
 
-def score_texts(docs: DataFrame, scratch: str, doc_id: str = "doc_id", text: str = "text", fold: str = "fold", block_tokens: int = 1 << 22) -> DataFrame:
+def score_texts(docs: DataFrame, scratch: str, doc_id: str = "doc_id", text: str = "text", fold: str = "fold", block_tokens: int = 1 << 21) -> DataFrame:
     """The log10 probability of every text under a model of the texts with ``fold`` 0 or more.
 
     Returns, for each row, the id, ``fold``, ``n_tokens`` (words and one end),
