@@ -109,18 +109,18 @@ def write_archives(
     spark = pages.sparkSession
     date = date or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(pages[page_id].alias("page_id"), pages[url].alias("url"), utf8(pages[html]).alias("payload"))
-    rows = rows.withColumn("digest", F.sha1("payload"))
-    keys = rows.where(F.octet_length("payload") >= revisit_from).select("page_id", "digest")
+    # A null id leaves only the digest, so it differs from every other id.
+    rows = rows.withColumn("digest", F.sha1("payload")).withColumn("key", F.concat_ws(" ", "digest", F.col("page_id").cast("string")))
+    keys = rows.where(F.octet_length("payload") >= revisit_from).select("key", "page_id", "digest")
     repeated = keys.groupBy("digest").agg(F.min("page_id").alias("response_id"), F.count("*").alias("n")).where("n > 1").drop("n")
-    stored_as = keys.distinct().join(repeated, "digest").toDF("to_digest", "to_page", "response_id")
+    stored_as = keys.distinct().join(repeated, "digest").select(F.col("key").alias("to_key"), "response_id")
     dealt = (
-        rows.repartition("page_id", "digest")
-        .join(stored_as, F.col("page_id").eqNullSafe(F.col("to_page")) & (F.col("digest") == F.col("to_digest")), "left")
+        rows.repartition("key").join(stored_as, F.col("key") == F.col("to_key"), "left")
         .select(
-            F.col("page_id").cast("string").alias("page_id"), "url", "payload", F.col("to_digest").isNotNull().alias("shared"),
-            F.col("response_id").cast("string").alias("response_id"), "digest",
+            F.col("page_id").cast("string").alias("page_id"), "url", "payload", F.col("to_key").isNotNull().alias("shared"),
+            F.col("response_id").cast("string").alias("response_id"), "digest", "key",
         )
-        .sortWithinPartitions("page_id", "digest")
+        .sortWithinPartitions("key").drop("key")
     )
 
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[bytes]:
