@@ -40,7 +40,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     planned = curriculum.plan_mix(_table(spark, folder, "documents"), SCHEDULES)
     return planned.select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), "positions",
-    ).orderBy(F.get("positions", F.lit(0)).asc_nulls_last())
+    ).orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
 
 
 def speaker_perspectives(spark: SparkSession, folder: str) -> DataFrame:
