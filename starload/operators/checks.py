@@ -2,8 +2,8 @@
 lengths and foreign keys.
 
 Parquet enforces none of them, so a load runs these over each batch before
-committing it. All counts come from one aggregation plus one anti join per
-foreign key; only the per-rule counts reach the driver.
+writing it. One aggregation on the key columns finds repeated keys, another
+counts everything else; only the per-rule counts reach the driver.
 """
 
 from __future__ import annotations
@@ -38,14 +38,12 @@ def violations(
 
     ``parents`` maps a foreign-key column to the parent table, keyed by the
     same column name; a null child value passes. Presence flags come from
-    left joins to the (unique) parent keys, and every count from one
-    aggregation, so the whole check is a single job.
+    left joins to the (unique) parent keys.
     """
     flagged = df
     for column in parents or {}:
         flagged = with_presence(flagged, parents[column], column, f"_has_{column}")
-    aggs = [F.count(F.lit(1)).alias("rows"), F.count_distinct(*spec.key).alias("keys")]
-    aggs.append(F.count_if(_any_null(spec.key)).alias("null_key"))
+    aggs = [F.count_if(_any_null(spec.key)).alias("null_key")]
     in_scope = F.lit(True) if scope is None else scope
     for c in spec.required:
         aggs.append(F.count_if(in_scope & F.col(c).isNull()).alias(f"not_null:{c}"))
@@ -59,10 +57,11 @@ def violations(
     row = flagged.agg(*aggs).collect()[0].asDict()
     if counts is not None:
         counts.update({k[len("extra:"):]: int(v) for k, v in row.items() if k.startswith("extra:")})
-    found = {k: int(v) for k, v in row.items() if k not in ("rows", "keys") and not k.startswith("extra:") and v}
-    duplicates = int(row["rows"]) - int(row["keys"]) - int(row["null_key"])
-    if duplicates > 0:
-        found["primary_key"] = duplicates
+    found = {k: int(v) for k, v in row.items() if not k.startswith("extra:") and v}
+    per_key = df.where(~_any_null(spec.key)).groupBy(*spec.key).agg(F.count("*").alias("n"))
+    duplicates = per_key.where("n > 1").agg(F.sum(F.col("n") - 1)).collect()[0][0]
+    if duplicates:
+        found["primary_key"] = int(duplicates)
     return found
 
 

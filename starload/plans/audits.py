@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from starload.functions import item_key, zero_if_missing
 from starload.operators import quarantine
-from starload.operators.dedup import keep_first
 from starload.operators.merge import detect_changes as label_changes
 from starload.plans import facts
 from starload.plans.dimensions import Dimensions
@@ -110,16 +109,17 @@ def _key_text(key) -> Column:
 def check_primary_keys(src: ErpSource, keys=PRIMARY_KEYS) -> DataFrame:
     """Key values held by two or more rows, with the number of distinct rows.
 
-    Two aggregation levels: whole rows first (nulls and NaN group as equal),
-    then keys; both combine map-side.
+    Repeated keys are found on the key columns alone; only their rows are then
+    compared as a whole (nulls and NaN count as equal).
     """
     frames = []
     for table, key in keys:
         df = src.table(table)
-        rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-        per_key = rows.groupBy(*key).agg(
-            F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")
-        ).where(F.col("n_rows") > 1)
+        repeated = df.groupBy(*key).agg(F.count("*").alias("n_rows")).where("n_rows > 1")
+        repeated = repeated.select("n_rows", *[F.col(k).alias(f"_{k}") for k in key])
+        same_key = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key])
+        rows = df.join(repeated, same_key).select(*df.columns, "n_rows").distinct()
+        per_key = rows.groupBy(*key, "n_rows").agg(F.count("*").alias("n_distinct"))
         frames.append(
             per_key.select(
                 F.lit(table).alias("table_name"),
@@ -265,51 +265,40 @@ def detect_changes(customers: DataFrame, stored: DataFrame) -> DataFrame:
 def dropped_lines_report(src: ErpSource, dims: Dimensions, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
     """Order lines counted at the first load stage that removes them.
 
-    Every line gets a row id; per-line flags come from aggregations keyed by
-    that id (unique, so no hot keys) and meet again in one join chain.
+    Headers are reduced to one row of flags per order key, telling how far its
+    best header gets, so the lines are read and joined once. Of the lines that
+    pass every rule, one per item key is loaded and the others collapse into it.
     """
-    lines = src.erp_order_item.withColumn("_line_id", F.monotonically_increasing_id())
-    headers = src.erp_order.select(
-        *ORDER_KEY,
-        (F.col("status") == rules.invoiced_status).alias("_s"),
-        (F.col("issue_date") >= F.lit(rules.min_issue_date)).alias("_y"),
-        F.col("nature").isin(list(rules.natures)).alias("_n"),
-        F.lit(True).alias("_h"),
-    )
-    # A left join keeps lines without a header (``any_header`` stays null),
-    # so these flags already cover every line and start the join chain.
-    paired = lines.select("_line_id", *ORDER_KEY).join(headers, ORDER_KEY, "left")
-    status_ok = F.coalesce(F.col("_s"), F.lit(False))
-    year_ok = status_ok & F.coalesce(F.col("_y"), F.lit(False))
-    nature_ok = year_ok & F.coalesce(F.col("_n"), F.lit(False))
-    header_flags = paired.groupBy("_line_id").agg(
-        F.max("_h").alias("any_header"),
-        F.max(status_ok).alias("any_status"),
-        F.max(year_ok).alias("any_year"),
-        F.max(nature_ok).alias("any_nature"),
-    )
-    annotated = facts.candidate_lines(lines, src.erp_order, dims, rules)
-    passing = annotated.groupBy("_line_id").agg(F.max(F.size(quarantine.BROKEN) == 0).alias("any_ok"))
-    rows, _ = facts.fact_rows_before_dedup(src, dims, rules, lines=lines, carry=("_line_id",))
-    winners = keep_first(rows, ["item_key"], facts.fact_row_order() + [F.col("_line_id")]).select(
-        "_line_id", F.lit(True).alias("won")
-    )
-    flagged = (
-        header_flags
-        .join(passing, "_line_id", "left")
-        .join(winners, "_line_id", "left")
+    headers = src.erp_order
+    for parent, key in ((dims.branch, "branch_id"), (dims.customer, "customer_id"), (dims.salesrep, "salesrep_id")):
+        headers = quarantine.with_presence(headers, parent, key, f"_known_{key}")
+    status = F.coalesce(F.col("status") == rules.invoiced_status, F.lit(False))
+    year = status & F.coalesce(F.col("issue_date") >= F.lit(rules.min_issue_date), F.lit(False))
+    nature = year & F.coalesce(F.col("nature").isin(list(rules.natures)), F.lit(False))
+    whole = F.col("_known_branch_id") & F.col("_known_customer_id") & F.col("_known_salesrep_id") & F.col("delivery_date").isNotNull()
+    reached = headers.groupBy(*ORDER_KEY).agg(
+        F.max(status).alias("_status"), F.max(year).alias("_year"), F.max(nature).alias("_nature"), F.max(nature & whole).alias("_whole")
     )
+    lines = src.erp_order_item.select(*ITEM_PARTS).join(reached, ORDER_KEY, "left")
+    lines = quarantine.with_presence(lines, dims.product, "product_id", "_known_product")
     stage = (
-        F.when(F.col("any_header").isNull(), F.lit("no_header"))
-        .when(~F.col("any_status"), F.lit("status"))
-        .when(~F.col("any_year"), F.lit("year"))
-        .when(~F.col("any_nature"), F.lit("nature"))
-        .when(F.col("any_ok").isNull(), F.lit("product"))
-        .when(~F.col("any_ok"), F.lit("quarantined"))
-        .when(F.col("won").isNull(), F.lit("collapsed"))
-        .otherwise(F.lit("loaded"))
+        F.when(F.col("_status").isNull(), "no_header")
+        .when(~F.col("_status"), "status")
+        .when(~F.col("_year"), "year")
+        .when(~F.col("_nature"), "nature")
+        .when(~F.col("_known_product"), "product")
+        .when(~F.col("_whole"), "quarantined")
+        .otherwise("loaded")
+    )
+    staged = lines.select(stage.alias("stage"), item_key(rules).alias("item_key"))
+    per_key = staged.groupBy("stage", F.when(F.col("stage") == "loaded", F.col("item_key")).alias("item_key")).agg(F.count("*").alias("n"))
+    totals = per_key.groupBy("stage").agg(F.sum("n").alias("n_lines"), F.count("item_key").alias("n_keys"))
+    loaded = F.col("stage") == "loaded"
+    parts = F.array(
+        F.struct("stage", F.when(loaded, F.col("n_keys")).otherwise(F.col("n_lines")).alias("n_lines")),
+        F.struct(F.lit("collapsed").alias("stage"), F.when(loaded, F.col("n_lines") - F.col("n_keys")).otherwise(0).alias("n_lines")),
     )
-    return flagged.groupBy(stage.alias("stage")).agg(F.count(F.lit(1)).alias("n_lines"))
+    return totals.select(F.inline(parts)).where("n_lines > 0")
 
 
 def unknown_product_lines(src: ErpSource, products: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
@@ -343,12 +332,10 @@ def untidy_codes(src: ErpSource) -> DataFrame:
 
 def late_orders(src: ErpSource, max_lag_days: int = 60, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
     """Invoiced orders changed more than ``max_lag_days`` after issue (UTC)."""
-    issue_seconds = F.unix_date("issue_date").cast("bigint") * 86400
-    changed_seconds = F.unix_seconds("changed_at")
-    lag_days = (F.floor(changed_seconds / 86400) - F.unix_date("issue_date")).cast("int")
-    late = src.erp_order.where(
-        (F.col("status") == rules.invoiced_status) & (changed_seconds - issue_seconds > max_lag_days * 86400)
-    )
+    day = 86_400_000_000  # microseconds
+    issued, changed = F.unix_date("issue_date").cast("bigint") * day, F.unix_micros("changed_at")
+    lag_days = F.floor((changed - issued) / day).cast("int")
+    late = src.erp_order.where((F.col("status") == rules.invoiced_status) & (changed - issued > max_lag_days * day))
     return late.select(*ORDER_KEY, "issue_date", "changed_at").distinct().withColumn("lag_days", lag_days)
 
 

@@ -7,6 +7,6 @@ WITH candidates AS (
 ),
 ranked AS (
     SELECT *, row_number() OVER (PARTITION BY reason_id ORDER BY priority, reason_desc) AS rn
-    FROM candidates WHERE length(reason_desc) <= 200
+    FROM candidates
 )
 SELECT reason_id, reason_desc FROM ranked WHERE rn = 1

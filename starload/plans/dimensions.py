@@ -41,18 +41,31 @@ def dim_branch(src: ErpSource) -> Built:
     return Built(rows.distinct(), bad)
 
 
-def dim_activity(src: ErpSource) -> Built:
-    """Activities with null descriptions blanked; an id with an over-length
-    description is not loaded at all."""
+def _activities(src: ErpSource) -> tuple[DataFrame, DataFrame]:
     prepared = src.erp_activity.select("activity_id", blank_if_null("activity_desc").alias("activity_desc"))
     rows, bad = quarantine.split(
         prepared,
         [("null_key", F.col("activity_id").isNull()), _too_long("activity_desc", "dim_activity")],
     )
-    rows = rows.join(bad.select("activity_id"), "activity_id", "left_anti")
+    return rows.join(bad.select("activity_id"), "activity_id", "left_anti"), bad
+
+
+def dim_activity(src: ErpSource) -> Built:
+    """Activities with null descriptions blanked; an id with an over-length
+    description is not loaded at all."""
+    rows, bad = _activities(src)
     return Built(collapse_or_fail(rows, ["activity_id"], "dim_activity"), bad)
 
 
+def known_activities(src: ErpSource) -> DataFrame:
+    """The ids that the activity dimension takes.
+
+    An id with two descriptions is known: it fails the dimension that has to
+    choose one, not the loads that only refer to the activity.
+    """
+    return _activities(src)[0].select("activity_id").distinct()
+
+
 def prepare_customers(src: ErpSource) -> DataFrame:
     """ERP persons in the dimension's shape: names blanked, flag defaulted."""
     return src.erp_person.select(
@@ -97,7 +110,7 @@ def dim_salesrep(src: ErpSource) -> Built:
 def dim_return_reason(src: ErpSource, rules: LoadRules = DEFAULT_RULES) -> Built:
     """Reasons plus the fallback member. A source row beats the fallback for
     the same id; among source rows the smallest description (binary order)
-    wins, so repeated keys never fail."""
+    wins, so repeated keys never fail. Descriptions may have any length."""
     spark: SparkSession = src.spark
     source = src.erp_return_reason.select(
         "reason_id", blank_if_null("reason_desc").alias("reason_desc"), F.lit(0).alias("_priority")
@@ -109,7 +122,7 @@ def dim_return_reason(src: ErpSource, rules: LoadRules = DEFAULT_RULES) -> Built
     )
     rows, bad = quarantine.split(
         source.unionByName(fallback),
-        [("null_key", F.col("reason_id").isNull()), _too_long("reason_desc", "dim_return_reason")],
+        [("null_key", F.col("reason_id").isNull())],
     )
     best = keep_first(rows, ["reason_id"], [F.col("_priority").asc(), F.col("reason_desc").asc()])
     return Built(best.drop("_priority"), bad.drop("_priority"))
@@ -159,11 +172,10 @@ class Dimensions:
 
 def build_all(src: ErpSource, rules: LoadRules = DEFAULT_RULES) -> dict[str, Built]:
     """All six dimensions as a first load into an empty warehouse builds them."""
-    activity = dim_activity(src)
     return {
         "dim_branch": dim_branch(src),
-        "dim_activity": activity,
-        "dim_customer": dim_customer(src, activity.rows),
+        "dim_activity": dim_activity(src),
+        "dim_customer": dim_customer(src, known_activities(src)),
         "dim_salesrep": dim_salesrep(src),
         "dim_return_reason": dim_return_reason(src, rules),
         "dim_product": dim_product(src, rules),

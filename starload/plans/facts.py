@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from starload.functions import item_key, order_key, zero_if_missing
 from starload.operators import quarantine
 from starload.operators.dedup import keep_first
+from starload.operators.merge import new_rows
 from starload.plans.dimensions import Built, Dimensions
 from starload.rules import DEFAULT_RULES, LoadRules
 from starload.schema import WAREHOUSE
@@ -31,6 +32,8 @@ from starload.sources import ErpSource
 
 ORDER_KEY_PARTS = ["branch_id", "series", "order_no"]
 MEASURES = ["quantity", "gross_weight", "sale_price", "subst_value"]
+# Measures in the order in which they decide between rows of one item key.
+RANKED_MEASURES = ["quantity", "sale_price", "gross_weight", "subst_value"]
 FACT_COLUMNS = WAREHOUSE["fact_sales_item"].columns
 ORDER_COLUMNS = WAREHOUSE["fact_order"].columns
 
@@ -86,47 +89,55 @@ def candidate_lines(
     return annotated.drop("_known_branch", "_known_customer", "_known_salesrep")
 
 
-def valid_reasons(
-    returns: DataFrame, dims: Dimensions, rules: LoadRules = DEFAULT_RULES, by_line: bool = False
-) -> DataFrame:
-    """Smallest return reason per item key (and line, if ``by_line``) among
-    returns whose reason is a member of the reason dimension.
-
-    The aggregation combines map-side, so a key with many returns costs one
-    row in the shuffle.
-    """
+def valid_returns(returns: DataFrame, dims: Dimensions, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """Return records with an item key and a reason that the reason dimension has."""
     keyed = returns.withColumn("item_key", item_key(rules)).where(F.col("item_key").isNotNull())
-    keyed = keyed.join(dims.reason.select("reason_id"), "reason_id", "left_semi")
-    group = ["item_key", "line_no"] if by_line else ["item_key"]
-    if by_line:
-        keyed = keyed.where(F.col("line_no").isNotNull())
-    return keyed.groupBy(*group).agg(F.min("reason_id").alias("_valid_reason"))
+    return keyed.join(dims.reason.select("reason_id"), "reason_id", "left_semi")
+
+
+def chosen_reason(valid_reason: str, rules: LoadRules = DEFAULT_RULES) -> F.Column:
+    """The valid reason of a return, if there is one; the fallback member for all else."""
+    fallback = F.lit(rules.fallback_reason_id).cast("bigint")
+    is_return = F.col("nature").isin(list(rules.return_natures))
+    return F.when(is_return, F.coalesce(valid_reason, fallback)).otherwise(fallback)
 
 
 def resolve_reason(
     lines: DataFrame, returns: DataFrame, dims: Dimensions, rules: LoadRules = DEFAULT_RULES, by_line: bool = False
 ) -> DataFrame:
-    """Adds ``reason_id``: the smallest valid reason for return natures, the
-    fallback member for sales and for returns without a valid reason."""
-    reasons = valid_reasons(returns, dims, rules, by_line)
+    """Adds ``reason_id``: for returns the smallest valid reason of the item key
+    (and line, if ``by_line``), the fallback member otherwise.
+
+    Returns are reduced to one row per key before they meet the lines; this
+    combines map-side, so a key with many returns costs one row in the shuffle.
+    """
     group = ["item_key", "line_no"] if by_line else ["item_key"]
+    reasons = valid_returns(returns, dims, rules).groupBy(*group).agg(F.min("reason_id").alias("_valid_reason"))
     joined = lines.join(reasons, group, "left")
-    is_return = F.col("nature").isin(list(rules.return_natures))
-    reason = F.when(is_return & F.col("_valid_reason").isNotNull(), F.col("_valid_reason")).otherwise(
-        F.lit(rules.fallback_reason_id).cast("bigint")
-    )
-    return joined.withColumn("reason_id", reason).drop("_valid_reason")
+    return joined.withColumn("reason_id", chosen_reason("_valid_reason", rules)).drop("_valid_reason")
+
+
+def _ranking(reason: str) -> list[tuple[F.Column, bool]]:
+    """What decides between rows of one item key, most important first, and
+    whether the largest value wins (else the smallest, nulls before values)."""
+    ranked = [(F.col("line_no").cast("bigint"), True), (F.col(reason), False), *[(F.col(m), True) for m in RANKED_MEASURES]]
+    done = {"item_key", "reason_id", *RANKED_MEASURES}
+    return ranked + [(F.col(c), False) for c in FACT_COLUMNS if c not in done]
 
 
 def fact_row_order() -> list[F.Column]:
-    """Total order that picks the one row kept per item key: the last line,
-    the smallest reason, the largest measures, then every remaining output
-    column ascending with nulls first."""
-    order = [F.col("line_no").desc_nulls_last(), F.col("reason_id").asc_nulls_first()]
-    order += [F.col(m).desc_nulls_last() for m in MEASURES]
-    done = {"item_key", "reason_id", *MEASURES}
-    order += [F.col(c).asc_nulls_first() for c in FACT_COLUMNS if c not in done]
-    return order
+    """Total order that picks the one row kept per item key: the last line, the
+    smallest reason, the largest measures, then every remaining column."""
+    return [c.desc_nulls_last() if largest else c.asc_nulls_first() for c, largest in _ranking("reason_id")]
+
+
+def fact_row_rank(reason: str = "reason_id") -> F.Column:
+    """The same order as one value for ``min_by``: the smallest belongs to the row kept.
+
+    Measures must be filled. ``reason`` names the column that holds the return reason.
+    """
+    terms = [F.col("line_no").isNull()] + [-c if largest else c for c, largest in _ranking(reason)]
+    return F.struct(*[t.alias(f"term_{i}") for i, t in enumerate(terms)])
 
 
 def one_row_per_item_key(rows: DataFrame) -> DataFrame:
@@ -134,31 +145,31 @@ def one_row_per_item_key(rows: DataFrame) -> DataFrame:
     return keep_first(rows, ["item_key"], fact_row_order())
 
 
-def fact_rows_before_dedup(
+def loadable_lines(
     src: ErpSource,
     dims: Dimensions,
     rules: LoadRules = DEFAULT_RULES,
     lines: DataFrame | None = None,
     headers: DataFrame | None = None,
-    returns: DataFrame | None = None,
-    by_line: bool = False,
-    carry: tuple[str, ...] = (),
+    loaded: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Loadable candidate rows (with ``line_no`` and the ``carry`` columns of
-    the lines) and the quarantined lines."""
+    """Candidate lines that break no rule, with filled measures, and the
+    quarantined lines (one row per line and rule, repeats kept).
+
+    Lines whose item key is in ``loaded`` are dropped as soon as the key exists,
+    before reasons are joined and rows ranked.
+    """
     lines = src.erp_order_item if lines is None else lines
     headers = src.erp_order if headers is None else headers
-    returns = src.erp_return if returns is None else returns
     annotated = candidate_lines(lines, headers, dims, rules)
     good = quarantine.passing(annotated)
-    bad = quarantine.failing(annotated)
+    if loaded is not None:
+        good = new_rows(good, loaded, ["item_key"])
     measured = good.select(
         *[c for c in good.columns if c not in MEASURES], *[zero_if_missing(m).alias(m) for m in MEASURES]
     )
-    resolved = resolve_reason(measured, returns, dims, rules, by_line)
-    rows = resolved.select(*FACT_COLUMNS, "line_no", *carry)
-    quarantined = bad.select("item_key", "branch_id", "series", "order_no", "product_id", "line_no", "rule")
-    return rows, quarantined.distinct()
+    bad = quarantine.failing(annotated)
+    return measured, bad.select("item_key", "branch_id", "series", "order_no", "product_id", "line_no", "rule")
 
 
 def fact_sales_item(
@@ -169,15 +180,19 @@ def fact_sales_item(
     headers: DataFrame | None = None,
     returns: DataFrame | None = None,
     by_line: bool = False,
+    loaded: DataFrame | None = None,
 ) -> Built:
     """The item fact of one load, one row per item key, and its quarantine.
 
     ``lines``, ``headers`` and ``returns`` default to the whole source tables;
     callers pass filtered versions to replay the source as of an earlier day.
     With ``by_line`` a return counts for a line only if the line numbers agree.
+    Item keys in ``loaded`` are left out.
     """
-    rows, bad = fact_rows_before_dedup(src, dims, rules, lines, headers, returns, by_line)
-    return Built(one_row_per_item_key(rows).select(*FACT_COLUMNS), bad)
+    measured, bad = loadable_lines(src, dims, rules, lines, headers, loaded)
+    resolved = resolve_reason(measured, src.erp_return if returns is None else returns, dims, rules, by_line)
+    rows = one_row_per_item_key(resolved.select(*FACT_COLUMNS, "line_no"))
+    return Built(rows.select(*FACT_COLUMNS), bad.distinct())
 
 
 def fact_order(src: ErpSource, dims: Dimensions, rules: LoadRules = DEFAULT_RULES) -> Built:

@@ -38,48 +38,63 @@ def _orders(src: ErpSource) -> DataFrame:
     return facts.fact_order(src, _dims(src)).rows
 
 
-# -- tables of a first load ------------------------------------------------
-def fact_sales_item(spark: SparkSession, folder: str) -> DataFrame:
-    return _fact(_src(spark, folder))
+# -- tables of a first load, stored in a new warehouse and read back ----------
+def _store_dimension(spark: SparkSession, name: str, built: dimensions.Built) -> DataFrame:
+    wh = _new_warehouse(spark)
+    pipeline.write_run_log(wh, [pipeline.load_dimension(wh, name, built, "load")], "load")
+    return wh.read(name)
+
+
+def fact_sales_item(spark: SparkSession, folder: str, by_line: bool = False) -> DataFrame:
+    wh, src = _new_warehouse(spark), _src(spark, folder)
+    run = pipeline.load_fact(wh, src, "load", dims=_dims(src), by_line=by_line)
+    pipeline.write_run_log(wh, [run], "load")
+    return wh.read("fact_sales_item")
 
 
 def fact_sales_item_by_line(spark: SparkSession, folder: str) -> DataFrame:
-    src = _src(spark, folder)
-    return facts.fact_sales_item(src, _dims(src), by_line=True).rows
+    return fact_sales_item(spark, folder, by_line=True)
 
 
 def fact_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    src = _src(spark, folder)
-    return facts.fact_sales_item(src, _dims(src)).quarantine
+    wh, src = _new_warehouse(spark), _src(spark, folder)
+    bad = facts.fact_sales_item(src, _dims(src)).quarantine
+    pipeline.record_quarantine(wh, "fact_sales_item", bad, pipeline.LINE_KEY, "load")
+    return pipeline.quarantined_lines(wh)
 
 
 def fact_order(spark: SparkSession, folder: str) -> DataFrame:
-    return _orders(_src(spark, folder))
+    wh, src = _new_warehouse(spark), _src(spark, folder)
+    pipeline.write_run_log(wh, [pipeline.load_orders(wh, src, "load", dims=_dims(src))], "load")
+    return wh.read("fact_order")
 
 
 def dim_branch(spark: SparkSession, folder: str) -> DataFrame:
-    return dimensions.dim_branch(_src(spark, folder)).rows
+    return _store_dimension(spark, "dim_branch", dimensions.dim_branch(_src(spark, folder)))
 
 
 def dim_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return dimensions.dim_activity(_src(spark, folder)).rows
+    return _store_dimension(spark, "dim_activity", dimensions.dim_activity(_src(spark, folder)))
+
+
+def _customers(src: ErpSource) -> dimensions.Built:
+    return dimensions.dim_customer(src, dimensions.known_activities(src))
 
 
 def dim_customer_load(spark: SparkSession, folder: str) -> DataFrame:
-    src = _src(spark, folder)
-    return dimensions.dim_customer(src, dimensions.dim_activity(src).rows).rows
+    return _store_dimension(spark, "dim_customer", _customers(_src(spark, folder)))
 
 
 def dim_salesrep(spark: SparkSession, folder: str) -> DataFrame:
-    return dimensions.dim_salesrep(_src(spark, folder)).rows
+    return _store_dimension(spark, "dim_salesrep", dimensions.dim_salesrep(_src(spark, folder)))
 
 
 def dim_return_reason(spark: SparkSession, folder: str) -> DataFrame:
-    return dimensions.dim_return_reason(_src(spark, folder)).rows
+    return _store_dimension(spark, "dim_return_reason", dimensions.dim_return_reason(_src(spark, folder)))
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
-    return dimensions.dim_product(_src(spark, folder)).rows
+    return _store_dimension(spark, "dim_product", dimensions.dim_product(_src(spark, folder)))
 
 
 def item_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,8 +247,7 @@ def duplicate_source_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def detect_changes(spark: SparkSession, folder: str) -> DataFrame:
     src = _src(spark, folder)
-    customers = dimensions.dim_customer(src, dimensions.dim_activity(src).rows).rows
-    return audits.detect_changes(customers, src.dw_customer_prior)
+    return audits.detect_changes(_customers(src).rows, src.dw_customer_prior)
 
 
 def dropped_lines_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -319,8 +333,7 @@ def dim_customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
     wh = _new_warehouse(spark)
     src = _src(spark, folder)
     wh.write_version("dim_customer", src.dw_customer_prior, "prior")
-    activities = dimensions.dim_activity(src).rows
-    pipeline.load_dimension(wh, "dim_customer", dimensions.dim_customer(src, activities), "upsert")
+    pipeline.write_run_log(wh, [pipeline.load_dimension(wh, "dim_customer", _customers(src), "upsert")], "upsert")
     return wh.read("dim_customer")
 
 
@@ -329,7 +342,6 @@ def dim_customer_refresh(spark: SparkSession, folder: str) -> DataFrame:
     wh = _new_warehouse(spark)
     src = _src(spark, folder)
     wh.write_version("dim_customer", src.dw_customer_prior, "prior")
-    rows = dimensions.dim_customer(src, dimensions.dim_activity(src).rows).rows
-    pipeline.refresh_dimension(wh, "dim_customer", rows, "refresh")
+    pipeline.refresh_dimension(wh, "dim_customer", _customers(src).rows, "refresh")
     return wh.read("dim_customer")
 

@@ -17,7 +17,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators.checks import assert_valid
@@ -83,15 +83,27 @@ def _quarantine_rows(table: str, bad: DataFrame, key: list[str], run_id: str) ->
 
 
 def record_quarantine(wh: Warehouse, table: str, bad: DataFrame, key: list[str], run_id: str) -> int:
-    """Appends quarantined rows; returns the number of distinct rows (any rule),
-    counted on the rows as written."""
-    counted = {"n": 0}
+    """Stores quarantined rows that are not stored yet, each once per rule, and
+    returns how many source rows broke a rule, repeats counted."""
+    checkpoint_folder(wh.spark)
+    found = _quarantine_rows(table, bad, key, run_id)
+    found = found.groupBy(*found.columns).agg(F.count("*").alias("n")).checkpoint()
+    # Equal rows break the same rules, so any one rule counts them.
+    n_rows = found.groupBy("row_json").agg(F.max("n").alias("n")).agg(F.sum("n")).collect()[0][0]
+    if n_rows:
+        stored = wh.read("quarantine").where(F.col("table_name") == table)
+        wh.append_batch("quarantine", new_rows(found, stored, ["row_key", "rule", "row_json"]), run_id)
+    return int(n_rows or 0)
+
+
+LINE_KEY = ["branch_id", "series", "order_no", "product_id", "line_no"]
 
-    def count_rows(written: DataFrame) -> None:
-        counted["n"] = written.select("row_json").distinct().count()
 
-    wh.append_batch("quarantine", _quarantine_rows(table, bad, key, run_id), run_id, validate=count_rows)
-    return counted["n"]
+def quarantined_lines(wh: Warehouse) -> DataFrame:
+    """The order lines set aside by the item-fact load, one row per rule."""
+    row = F.from_json("row_json", "item_key string, branch_id bigint, series string, order_no bigint, product_id bigint, line_no int")
+    stored = wh.read("quarantine").where(F.col("table_name") == "fact_sales_item")
+    return stored.select(row.alias("row"), "rule").select("row.*", "rule")
 
 
 def load_dimension(wh: Warehouse, name: str, built: Built, run_id: str) -> TableRun:
@@ -129,32 +141,27 @@ def fact_parents(dims: Dimensions) -> dict[str, DataFrame]:
 
 def append_fact(
     wh: Warehouse,
-    candidates: DataFrame,
+    rows: DataFrame,
     dims: Dimensions,
     run_id: str,
     batches: int = 1,
     stop_after: int | None = None,
 ) -> int:
-    """Appends candidate fact rows whose item key is not loaded yet.
+    """Appends fact rows whose item keys are not loaded yet.
 
-    The new rows are split into ``batches`` slices by a hash of the item key;
-    each slice is validated and committed on its own, so a stop between slices
-    keeps the committed ones and the next run adds only the rest. With more
-    than one slice the new rows are checkpointed first, so the slices do not
-    recompute the whole plan.
+    The rows are computed once, into the checkpoint folder, and checked there:
+    a bad row stops the load before any fact row is written. They are then
+    split into ``batches`` slices by a hash of the item key, each committed on
+    its own, so a stop between slices keeps the committed ones and the next run
+    adds only the rest.
     """
-    spec = WAREHOUSE["fact_sales_item"]
-    fresh = new_rows(candidates, wh.read("fact_sales_item"), ["item_key"])
-    if batches > 1:
-        checkpoint_folder(wh.spark)
-        fresh = fresh.checkpoint()
-    parents = fact_parents(dims)
+    checkpoint_folder(wh.spark)
+    rows = rows.checkpoint()
+    assert_valid(rows, WAREHOUSE["fact_sales_item"], fact_parents(dims))
     inserted = 0
     for i in range(batches):
-        part = fresh if batches == 1 else fresh.where(F.pmod(F.xxhash64("item_key"), F.lit(batches)) == i)
-        inserted += wh.append_batch(
-            "fact_sales_item", part, run_id, validate=lambda df: assert_valid(df, spec, parents)
-        )
+        part = rows if batches == 1 else rows.where(F.pmod(F.xxhash64("item_key"), F.lit(batches)) == i)
+        inserted += wh.append_batch("fact_sales_item", part, run_id)
         if stop_after is not None and i + 1 >= stop_after and i + 1 < batches:
             raise LoadStopped(f"stopped after {i + 1} of {batches} fact batches")
     return inserted
@@ -167,19 +174,36 @@ def load_fact(
     rules: LoadRules = DEFAULT_RULES,
     batches: int = 1,
     stop_after: int | None = None,
+    dims: Dimensions | None = None,
+    by_line: bool = False,
 ) -> TableRun:
-    """Insert-only item-fact load against the stored dimensions."""
+    """Insert-only item-fact load against ``dims`` (default: the stored dimensions)."""
     run = TableRun("fact_sales_item", started_at=_now())
-    dims = stored_dimensions(wh)
-    built = facts.fact_sales_item(src, dims, rules)
-    quarantine_key = ["branch_id", "series", "order_no", "product_id", "line_no"]
-    bad_lines = built.quarantine.select(*quarantine_key, "item_key", "rule")
-    run.quarantined = record_quarantine(wh, "fact_sales_item", bad_lines, quarantine_key, run_id)
+    dims = dims or stored_dimensions(wh)
+    built = facts.fact_sales_item(src, dims, rules, by_line=by_line, loaded=wh.read("fact_sales_item"))
+    run.quarantined = record_quarantine(wh, "fact_sales_item", built.quarantine, LINE_KEY, run_id)
     run.inserted = append_fact(wh, built.rows, dims, run_id, batches, stop_after)
     run.finished_at = _now()
     return run
 
 
+def load_orders(
+    wh: Warehouse, src: ErpSource, run_id: str, rules: LoadRules = DEFAULT_RULES, dims: Dimensions | None = None
+) -> TableRun:
+    """Replaces the order header fact by the invoiced orders of today; an order
+    that is no longer invoiced leaves it."""
+    run = TableRun("fact_order", started_at=_now())
+    dims = dims or stored_dimensions(wh)
+    built = facts.fact_order(src, dims, rules)
+    run.quarantined = record_quarantine(wh, "fact_order", built.quarantine, facts.ORDER_KEY_PARTS, run_id)
+    rows = built.rows.checkpoint()
+    parents = {k: p for k, p in fact_parents(dims).items() if k in facts.ORDER_COLUMNS}
+    assert_valid(rows, WAREHOUSE["fact_order"], parents)
+    run.inserted = wh.write_version("fact_order", rows, run_id)
+    run.finished_at = _now()
+    return run
+
+
 def write_run_log(wh: Warehouse, runs: list[TableRun], run_id: str) -> None:
     rows = [
         (run_id, r.table_name, r.inserted, r.updated, r.quarantined, r.status, r.started_at, r.finished_at)
@@ -269,14 +293,13 @@ def replace_fact_rows(wh: Warehouse, batch: DataFrame, run_id: str) -> dict[str,
     the batch row (delete then insert), new keys are added, other rows stay.
 
     The new table is written as a new version, never over the folders it
-    reads. Returns the numbers of rows replaced and added.
+    reads. Returns the numbers of rows replaced and added, counted during the write.
     """
     merged = replace_by_key(batch, wh.read("fact_sales_item"), ["item_key"])
-    checkpoint_folder(wh.spark)
-    merged = merged.checkpoint()
-    counts = {r["action"]: r["count"] for r in merged.groupBy("action").count().collect()}
-    wh.write_version("fact_sales_item", merged.drop("action"), run_id)
-    return {"replaced": int(counts.get("replaced", 0)), "added": int(counts.get("added", 0))}
+    actions = Observation()
+    counted = merged.observe(actions, *[F.count_if(F.col("action") == a).alias(a) for a in ("replaced", "added")])
+    wh.write_version("fact_sales_item", counted.drop("action"), run_id)
+    return {a: int(actions.get.get(a) or 0) for a in ("replaced", "added")}
 
 
 class OrphanedFacts(RuntimeError):

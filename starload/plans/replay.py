@@ -16,8 +16,6 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.functions import item_key, zero_if_missing
-from starload.operators import quarantine
 from starload.plans import facts
 from starload.plans.dimensions import Dimensions
 from starload.rules import DEFAULT_RULES, LoadRules
@@ -34,43 +32,47 @@ def fact_daily_runs(
     src: ErpSource, dims: Dimensions, first_day: date = date(2025, 1, 1), rules: LoadRules = DEFAULT_RULES
 ) -> DataFrame:
     """Final fact of daily insert-only runs from ``first_day`` onwards."""
-    annotated = facts.candidate_lines(src.erp_order_item, src.erp_order, dims, rules)
-    good = quarantine.passing(annotated)
-    measured = good.select(
-        *[c for c in good.columns if c not in facts.MEASURES],
-        *[zero_if_missing(m).alias(m) for m in facts.MEASURES],
-    )
+    measured, _ = facts.loadable_lines(src, dims, rules)
     visible = measured.withColumn("_day", F.greatest(utc_date("changed_at"), F.lit(first_day)))
     w = Window.partitionBy("item_key")
     on_first_day = visible.withColumn("_first", F.min("_day").over(w)).where(F.col("_day") == F.col("_first"))
 
-    returns = src.erp_return.withColumn("item_key", item_key(rules)).where(F.col("item_key").isNotNull())
-    returns = returns.join(dims.reason.select("reason_id"), "reason_id", "left_semi")
-    per_day = returns.groupBy("item_key", utc_date("registered_at").alias("_reg_day")).agg(
-        F.min("reason_id").alias("_r")
+    # The smallest reason so far holds from one day with returns to the next,
+    # so every line meets at most one row.
+    per_day = (
+        facts.valid_returns(src.erp_return, dims, rules)
+        .where(F.col("registered_at").isNotNull())
+        .groupBy(F.col("item_key").alias("_key"), utc_date("registered_at").alias("_from"))
+        .agg(F.min("reason_id").alias("_reason"))
     )
-    firsts = on_first_day.select("item_key", "_first").distinct()
-    as_of = firsts.join(per_day, "item_key").where(F.col("_reg_day") <= F.col("_first"))
-    reasons = as_of.groupBy("item_key").agg(F.min("_r").alias("_valid_reason"))
-
-    joined = on_first_day.join(reasons, "item_key", "left")
-    is_return = F.col("nature").isin(list(rules.return_natures))
-    reason = F.when(is_return & F.col("_valid_reason").isNotNull(), F.col("_valid_reason")).otherwise(
-        F.lit(rules.fallback_reason_id).cast("bigint")
+    by_day = Window.partitionBy("_key").orderBy("_from")
+    so_far = per_day.select(
+        "_key", "_from", F.lead("_from").over(by_day).alias("_until"), F.min("_reason").over(by_day).alias("_valid_reason")
     )
-    rows = joined.withColumn("reason_id", reason).select(*facts.FACT_COLUMNS, "line_no")
-    return facts.one_row_per_item_key(rows).select(*facts.FACT_COLUMNS)
+    holds = (F.col("_from") <= F.col("_first")) & (F.col("_until").isNull() | (F.col("_first") < F.col("_until")))
+    joined = on_first_day.join(so_far, (F.col("item_key") == F.col("_key")) & holds, "left")
+    rows = joined.withColumn("reason_id", facts.chosen_reason("_valid_reason", rules))
+    return facts.one_row_per_item_key(rows.select(*facts.FACT_COLUMNS, "line_no")).select(*facts.FACT_COLUMNS)
 
 
 def stale_reasons(
     src: ErpSource, dims: Dimensions, loaded_at: datetime, rules: LoadRules = DEFAULT_RULES
 ) -> DataFrame:
     """Item keys whose reason, as loaded at ``loaded_at`` (returns registered
-    before it), differs from the reason a load today would give."""
-    before = src.erp_return.where(F.col("registered_at") < F.lit(loaded_at))
-    stored = facts.fact_sales_item(src, dims, rules, returns=before).rows
-    current = facts.fact_sales_item(src, dims, rules).rows
-    s = stored.select("item_key", F.col("reason_id").alias("stored_reason"))
-    c = current.select("item_key", F.col("reason_id").alias("current_reason"))
-    both = s.join(c, "item_key")
-    return both.where(~F.col("stored_reason").eqNullSafe(F.col("current_reason")))
+    before it), differs from the reason a load today would give.
+
+    Both loads see the same lines, which are built once with both reasons; one
+    aggregation then finds the row that each load keeps.
+    """
+    lines, _ = facts.loadable_lines(src, dims, rules)
+    before = F.when(F.col("registered_at") < F.lit(loaded_at), F.col("reason_id"))
+    reasons = facts.valid_returns(src.erp_return, dims, rules).groupBy("item_key").agg(
+        F.min(before).alias("_then"), F.min("reason_id").alias("_now")
+    )
+    both = lines.join(reasons, "item_key", "left").withColumns({
+        "stored_reason": facts.chosen_reason("_then", rules), "current_reason": facts.chosen_reason("_now", rules),
+    })
+    kept = both.groupBy("item_key").agg(*[
+        F.min_by(reason, facts.fact_row_rank(reason)).alias(reason) for reason in ("stored_reason", "current_reason")
+    ])
+    return kept.where("stored_reason != current_reason")

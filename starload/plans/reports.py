@@ -53,14 +53,20 @@ def top_products_by_revenue(
 def sales_by_activity(
     fact: DataFrame, customers: DataFrame, activities: DataFrame, rules: LoadRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Sales revenue per customer line of business (customer -> activity)."""
-    sales = _sales(fact, rules).select("customer_id", "sale_price")
-    with_activity = sales.join(customers.select("customer_id", "activity_id"), "customer_id", "left")
+    """Sales revenue per customer line of business (customer -> activity).
+
+    Lines are summed per customer first, so a customer with very many lines is
+    one row in the joins.
+    """
+    per_customer = _sales(fact, rules).groupBy("customer_id").agg(
+        F.count("*").alias("n_lines"), F.sum("sale_price").alias("revenue")
+    )
+    with_activity = per_customer.join(customers.select("customer_id", "activity_id"), "customer_id", "left")
     described = with_activity.join(activities.select("activity_id", "activity_desc"), "activity_id", "left")
     return described.groupBy("activity_id", "activity_desc").agg(
-        F.count_distinct("customer_id").alias("n_customers"),
-        F.count(F.lit(1)).alias("n_lines"),
-        F.sum("sale_price").alias("revenue"),
+        F.count("customer_id").alias("n_customers"),
+        F.sum("n_lines").alias("n_lines"),
+        F.sum("revenue").alias("revenue"),
     )
 
 

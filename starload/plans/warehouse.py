@@ -74,7 +74,9 @@ class Warehouse:
             rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path).select(
                 "table_name", "kind", "path", "n_rows", "seq", "run_id"
             ).collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         found = [Commit(r["table_name"], r["kind"], r["path"], r["n_rows"], r["seq"], r["run_id"]) for r in rows]
         return sorted(found, key=lambda c: c.seq)
@@ -90,15 +92,15 @@ class Warehouse:
         self._log.append(Commit(table, kind, path, int(n_rows), seq, run_id))
 
     # -- reading ----------------------------------------------------------
-    def live_folders(self, table: str) -> list[str]:
-        """Folders that make up the current contents of ``table``."""
+    def live_folders(self, table: str, since: int = 0) -> list[str]:
+        """Folders that make up the current contents of ``table``, or those committed after ``since``."""
         live: list[Commit] = []
         for c in self.commits(table):
             if c.kind == VERSION:
                 live = [c]
             else:
                 live.append(c)
-        return [c.path for c in live if c.n_rows > 0]
+        return [c.path for c in live if c.n_rows > 0 and c.seq > since]
 
     def committed(self, table: str, run_id: str) -> bool:
         """Has ``run_id`` committed anything to ``table``?"""
@@ -107,7 +109,7 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return bool(self.commits(table))
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, since: int = 0) -> DataFrame:
         """Current rows of ``table``; an empty typed frame if never written.
 
         All folders of a table sit under one table folder as values of the
@@ -115,7 +117,7 @@ class Warehouse:
         reads any set of committed folders.
         """
         schema = self.schemas[table]
-        folders = self.live_folders(table)
+        folders = self.live_folders(table, since)
         if not folders:
             return self.spark.createDataFrame([], schema)
         read_schema = StructType(list(schema.fields) + _partition_fields(("part_id",) + self._partitions(table)))
@@ -144,25 +146,18 @@ class Warehouse:
             out = out.withColumn("issue_year", F.year("issue_date"))
         return out
 
-    def write_version(self, table: str, df: DataFrame, run_id: str, validate=None) -> int:
+    def write_version(self, table: str, df: DataFrame, run_id: str) -> int:
         """Writes ``df`` as the new full version of ``table``; returns its row count."""
-        return self._write(table, VERSION, df, run_id, validate)
+        return self._write(table, VERSION, df, run_id)
 
-    def append_batch(self, table: str, df: DataFrame, run_id: str, validate=None) -> int:
+    def append_batch(self, table: str, df: DataFrame, run_id: str) -> int:
         """Appends ``df`` as one atomic batch of ``table``; returns its row count."""
-        return self._write(table, BATCH, df, run_id, validate)
+        return self._write(table, BATCH, df, run_id)
 
-    def _write(self, table: str, kind: str, df: DataFrame, run_id: str, validate) -> int:
-        """Writes a new folder, optionally validates what was written, then
-        commits it. ``validate`` is called with the written rows read back
-        from storage; an exception leaves the folder uncommitted and unread.
-        """
+    def _write(self, table: str, kind: str, df: DataFrame, run_id: str) -> int:
         folder = self._folder(table, kind, run_id)
         self._guard(table, folder)
         n_rows = _write_counted(self._prepared(table, df), folder, self._partitions(table))
-        if validate is not None and n_rows > 0:
-            schema = StructType(list(self.schemas[table].fields) + _partition_fields(self._partitions(table)))
-            validate(self.spark.read.schema(schema).parquet(folder).select(*self.schemas[table].names))
         if n_rows > 0:
             self._commit(table, kind, folder, run_id, n_rows)
         return n_rows

@@ -138,7 +138,6 @@ WAREHOUSE: dict[str, TableSpec] = {
             struct("reason_id bigint, reason_desc string"),
             ("reason_id",),
             ("reason_id", "reason_desc"),
-            {"reason_desc": 200},
         ),
         TableSpec(
             "dim_product",
@@ -157,7 +156,7 @@ WAREHOUSE: dict[str, TableSpec] = {
             ("order_key",),
             (
                 "order_key", "branch_id", "series", "order_no", "gross_weight", "order_value",
-                "customer_id", "salesrep_id", "issue_date", "delivery_date", "nature", "status",
+                "customer_id", "salesrep_id", "delivery_date", "status",
             ),
             {"order_key": 25, "series": 3, "nature": 3},
         ),

@@ -13,15 +13,21 @@ from pyspark.sql.types import StructType
 from starload.schema import SOURCE_SCHEMAS
 
 
+OPTIONAL_COLUMNS = {"line_no"}
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Selects the declared columns in declared order, cast to declared types.
 
-    A declared column the input lacks comes out as a typed null, so older
-    extracts without, say, ``line_no`` still load. The projection is one
+    Older extracts have no ``line_no``, which then is null; any other declared
+    column that the input lacks is an error. The projection is one
     ``selectExpr``; casts to the type a column already has are removed by
     the optimizer.
     """
     present = {c.lower() for c in df.columns}
+    missing = [f.name for f in schema.fields if f.name.lower() not in present | OPTIONAL_COLUMNS]
+    if missing:
+        raise ValueError(f"source columns missing: {', '.join(missing)}")
     exprs = []
     for f in schema.fields:
         type_sql = f.dataType.simpleString()

@@ -1,18 +1,12 @@
-"""Parallel extract of a large table in independent slices.
+"""Extract of a large table in ranges of one numeric column.
 
-The table is cut into ranges of one numeric column whose union covers every
-value, plus a slice for null values, and each slice is read as its own
-filtered scan. Over Parquet the range filters are pushed into the reader
-(row-group statistics skip what a slice does not need); over JDBC the same
-predicates become one query per slice (see :mod:`starload.sources.jdbc`).
+Over Parquet one scan is dealt into ranges; over JDBC each range, and one for
+null values, becomes a query of its own (see :mod:`starload.sources.jdbc`).
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def slice_predicates(column: str, lower: int, upper: int, n: int) -> list[str]:
@@ -36,16 +30,5 @@ def slice_predicates(column: str, lower: int, upper: int, n: int) -> list[str]:
 
 
 def read_in_slices(df: DataFrame, column: str, n: int) -> DataFrame:
-    """All rows of ``df`` read as ``n`` range slices of ``column`` plus nulls.
-
-    The bounds come from one min/max aggregate (answered from Parquet
-    statistics where possible); the slices are unioned, so the result equals
-    the table as a multiset.
-    """
-    bounds = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).collect()[0]
-    lo, hi = bounds["lo"], bounds["hi"]
-    if lo is None:
-        preds = [f"{column} IS NULL"]
-    else:
-        preds = slice_predicates(column, int(lo), int(hi), n)
-    return reduce(lambda a, b: a.unionByName(b), [df.where(p) for p in preds])
+    """All rows of ``df`` in ``n`` partitions, each a range of ``column``."""
+    return df.repartitionByRange(n, column)

@@ -1,16 +1,16 @@
 """Continuous item-fact load with order lines arriving as a stream.
 
-Headers, returns and master data are static; each micro-batch of lines goes
-through the same rules as the batch load (scope, product check, quarantine,
-reason resolution). The sink keeps, per item key, the best row under the
-fact's total order, so once every line has arrived the sink equals the fact
-of a batch load, whatever the arrival order and batching.
+Headers, returns and master data are static; every line goes through the rules
+of the batch load (scope, product check, quarantine, reason). Spark's state
+keeps the best row of each item key under the fact's total order, so once every
+line has arrived the sink equals the fact of a batch load, whatever the arrival
+order, batching and restarts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
 from starload.plans import facts, pipeline
 from starload.plans.dimensions import Dimensions
@@ -18,7 +18,7 @@ from starload.plans.warehouse import Warehouse
 from starload.rules import DEFAULT_RULES, LoadRules
 from starload.schema import FACT_COLUMNS, SOURCE_SCHEMAS, struct
 from starload.sources import ErpSource
-from starload.streaming.sinks import best_rows, rows_that_improve
+from starload.streaming import sinks
 
 SINK = "stream_fact_sales_item"
 # The sink also stores the line number, which ranks rows of one key.
@@ -26,53 +26,42 @@ SINK_SCHEMA = struct(FACT_COLUMNS + ", line_no int")
 
 
 def open_sink(spark: SparkSession, root: str) -> Warehouse:
-    return Warehouse(spark, root, {**pipeline.EXTRA_TABLES, SINK: SINK_SCHEMA})
+    return Warehouse(spark, root, {**pipeline.EXTRA_TABLES, SINK: SINK_SCHEMA, sinks.changes_table(SINK): SINK_SCHEMA})
 
 
-def merge_lines(
-    wh: Warehouse, src: ErpSource, dims: Dimensions, lines: DataFrame, batch_id: str, rules: LoadRules = DEFAULT_RULES
-) -> int:
-    """Applies one micro-batch of lines to the sink; returns rows appended."""
-    if wh.committed(SINK, batch_id):
-        return 0
-    rows, bad = facts.fact_rows_before_dedup(src, dims, rules, lines=lines)
-    if not wh.committed("quarantine", batch_id):
-        quarantine_key = ["branch_id", "series", "order_no", "product_id", "line_no"]
-        pipeline.record_quarantine(wh, "fact_sales_item", bad, quarantine_key, batch_id)
-    improving = rows_that_improve(wh.read(SINK), rows, ["item_key"], facts.fact_row_order())
-    return wh.append_batch(SINK, improving, batch_id)
+def best_rows(src: ErpSource, dims: Dimensions, lines: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """The row that each item key has after the lines of the stream so far."""
+    loadable, _ = facts.loadable_lines(src, dims, rules, lines=lines)
+    rows = facts.resolve_reason(loadable, src.erp_return, dims, rules)
+    row = F.struct(*[c for c in SINK_SCHEMA.names if c != "item_key"])
+    best = rows.groupBy("item_key").agg(F.min_by(row, facts.fact_row_rank()).alias("row"))
+    return best.select("item_key", "row.*")
 
 
-def start(
+def load(
     spark: SparkSession,
     src: ErpSource,
     dims: Dimensions,
     landing_folder: str,
     wh: Warehouse,
     checkpoint: str,
-    files_per_batch: int | None = None,
+    files_per_batch: int = 1000,
     rules: LoadRules = DEFAULT_RULES,
-) -> StreamingQuery:
-    """Starts the stream over Parquet files landing in ``landing_folder`` and
-    processes what is there (``availableNow``); restart with the same
-    ``checkpoint`` to continue where it stopped."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS["erp_order_item"])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+) -> None:
+    """Processes the Parquet files that have landed since the last call with the
+    same ``checkpoint``: loadable lines first, then the lines to quarantine."""
+    reader = spark.readStream.schema(SOURCE_SCHEMAS["erp_order_item"]).option("maxFilesPerTrigger", files_per_batch)
     lines = reader.parquet(landing_folder)
-    run_prefix = checkpoint.rstrip("/").rsplit("/", 1)[-1]
-
-    def apply(batch: DataFrame, epoch: int) -> None:
-        merge_lines(wh, src, dims, batch, f"{run_prefix}-epoch-{epoch}", rules)
-
-    return (
-        lines.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    rows = best_rows(src, dims, lines, rules)
+    sinks.start(
+        rows, f"{checkpoint}/rows", lambda batch, run: sinks.append_once(wh, sinks.changes_table(SINK), batch, run)
+    ).awaitTermination()
+    _, bad = facts.loadable_lines(src, dims, rules, lines=lines)
+    sinks.start(
+        bad, f"{checkpoint}/quarantine", lambda batch, run: pipeline.record_quarantine(wh, "fact_sales_item", batch, pipeline.LINE_KEY, run), "append"
+    ).awaitTermination()
 
 
 def current_fact(wh: Warehouse) -> DataFrame:
-    """The fact as the sink holds it now: one row per item key."""
-    return best_rows(wh, SINK, ["item_key"], facts.fact_row_order()).select(*facts.FACT_COLUMNS)
+    """The fact with everything loaded so far: one row per item key."""
+    return sinks.publish(wh, SINK, ["item_key"], facts.fact_row_order()).select(*facts.FACT_COLUMNS)

@@ -8,54 +8,33 @@ columns in table order with nulls first. An exact repeat changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from starload.plans.warehouse import Warehouse
 from starload.schema import SOURCE_SCHEMAS
-from starload.streaming.sinks import best_rows, rows_that_improve
+from starload.streaming import sinks
 
 SINK = "stream_order_header"
 KEY = ["branch_id", "series", "order_no"]
 SCHEMA = SOURCE_SCHEMAS["erp_order"]
-
-
-def version_order() -> list[Column]:
-    """Latest change first, then the greatest remaining columns (nulls lowest)."""
-    rest = [f.name for f in SCHEMA.fields if f.name not in KEY and f.name != "changed_at"]
-    return [F.col("changed_at").desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in rest]
+#: What decides between versions of an order, most important first; the greatest wins.
+RANKED = ["changed_at", *[c for c in SCHEMA.names if c not in (*KEY, "changed_at")]]
 
 
 def open_sink(spark: SparkSession, root: str) -> Warehouse:
-    return Warehouse(spark, root, {SINK: SCHEMA})
-
-
-def merge_changes(wh: Warehouse, changes: DataFrame, batch_id: str) -> int:
-    if wh.committed(SINK, batch_id):
-        return 0
-    improving = rows_that_improve(wh.read(SINK), changes, KEY, version_order())
-    return wh.append_batch(SINK, improving, batch_id)
-
-
-def start(
-    spark: SparkSession, landing_folder: str, wh: Warehouse, checkpoint: str, files_per_batch: int | None = None
-) -> StreamingQuery:
-    reader = spark.readStream.schema(SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    run_prefix = checkpoint.rstrip("/").rsplit("/", 1)[-1]
+    return Warehouse(spark, root, {SINK: SCHEMA, sinks.changes_table(SINK): SCHEMA})
 
-    def apply(batch: DataFrame, epoch: int) -> None:
-        merge_changes(wh, batch, f"{run_prefix}-epoch-{epoch}")
 
-    return (
-        reader.parquet(landing_folder).writeStream.foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def load(spark: SparkSession, landing_folder: str, wh: Warehouse, checkpoint: str, files_per_batch: int = 1000) -> None:
+    """Processes the changes that have landed since the last call with the same ``checkpoint``."""
+    changes = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_folder)
+    latest = changes.groupBy(*KEY).agg(F.max(F.struct(*RANKED)).alias("row")).select(*KEY, "row.*")
+    sinks.start(
+        latest, checkpoint, lambda batch, run: sinks.append_once(wh, sinks.changes_table(SINK), batch, run)
+    ).awaitTermination()
 
 
 def current_headers(wh: Warehouse) -> DataFrame:
-    return best_rows(wh, SINK, KEY, version_order()).select(*SCHEMA.names)
+    """The header table with every change so far: one row per order."""
+    return sinks.publish(wh, SINK, KEY, [F.col(c).desc_nulls_last() for c in RANKED])

@@ -1,21 +1,19 @@
 """Daily return counts from the return records read as a stream.
 
-The sink stores each distinct return row once: a micro-batch appends only
-rows not stored yet (compared null-safely on every column), so exact repeats
-count once however far apart they arrive, and late rows still count. The
-daily figures are aggregated from the stored rows.
+Spark's state remembers every distinct row, so exact repeats count once however
+far apart they arrive, and late rows still count. The sink stores each distinct
+row once, and the daily figures are aggregated from it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from starload.plans.replay import utc_date
 from starload.plans.warehouse import Warehouse
 from starload.schema import SOURCE_SCHEMAS
-from starload.streaming.sinks import null_safe_match
+from starload.streaming import sinks
 
 SINK = "stream_return_rows"
 SCHEMA = SOURCE_SCHEMAS["erp_return"]
@@ -26,32 +24,12 @@ def open_sink(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(spark, root, {SINK: SCHEMA})
 
 
-def merge_returns(wh: Warehouse, batch: DataFrame, batch_id: str) -> int:
-    if wh.committed(SINK, batch_id):
-        return 0
-    fresh = batch.select(*SCHEMA.names).distinct()
-    stored = wh.read(SINK)
-    unseen = fresh.join(stored, null_safe_match(fresh, stored, SCHEMA.names), "left_anti")
-    return wh.append_batch(SINK, unseen, batch_id)
-
-
-def start(
-    spark: SparkSession, landing_folder: str, wh: Warehouse, checkpoint: str, files_per_batch: int | None = None
-) -> StreamingQuery:
-    reader = spark.readStream.schema(SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    run_prefix = checkpoint.rstrip("/").rsplit("/", 1)[-1]
-
-    def apply(batch: DataFrame, epoch: int) -> None:
-        merge_returns(wh, batch, f"{run_prefix}-epoch-{epoch}")
-
-    return (
-        reader.parquet(landing_folder).writeStream.foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def load(spark: SparkSession, landing_folder: str, wh: Warehouse, checkpoint: str, files_per_batch: int = 1000) -> None:
+    """Processes the returns that have landed since the last call with the same ``checkpoint``."""
+    rows = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_folder)
+    sinks.start(
+        rows.dropDuplicates(), checkpoint, lambda batch, run: sinks.append_once(wh, SINK, batch, run), "append"
+    ).awaitTermination()
 
 
 def daily_counts(wh: Warehouse) -> DataFrame:

@@ -1,39 +1,48 @@
-"""Keyed best-row sink shared by the streaming loads."""
+"""Sinks of the streaming loads.
+
+Spark's own state remembers what a stream has seen of each key, so a micro-batch
+only writes the rows that it changed and never reads what is stored. Changes
+collect in a table of their own; ``publish`` puts them into the sink, which
+holds one row per key.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from starload.operators.dedup import keep_first
-from starload.plans.warehouse import Warehouse
+from starload.plans.warehouse import VERSION, Warehouse
+
 
+def changes_table(sink: str) -> str:
+    return f"{sink}_changes"
 
-def null_safe_match(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
-    """Join condition on ``key`` in which nulls match each other."""
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in key])
 
+def start(rows: DataFrame, checkpoint: str, apply: Callable[[DataFrame, str], object], mode: str = "update") -> StreamingQuery:
+    """Processes what has arrived; ``apply`` gets each micro-batch with an id
+    that stays the same if the micro-batch is repeated after a stop."""
+    name = "-".join(checkpoint.rstrip("/").rsplit("/", 2)[-2:])
+    return (
+        rows.writeStream.outputMode(mode)
+        .foreachBatch(lambda batch, epoch: apply(batch, f"{name}-epoch-{epoch}"))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
 
-def rows_that_improve(
-    stored: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[Column]
-) -> DataFrame:
-    """Batch rows that rank before the stored row of their key (or have none).
 
-    Only stored rows of keys present in the batch are read into the
-    comparison. On a tie the stored row wins, so a replayed row appends
-    nothing.
-    """
-    batch_keys = batch.select(*key).distinct()
-    cond = null_safe_match(stored, batch_keys, key)
-    touched = stored.join(batch_keys, cond, "left_semi")
-    both = touched.withColumn("_from_batch", F.lit(1)).unionByName(batch.withColumn("_from_batch", F.lit(2)))
-    best = keep_first(both, key, [*order, F.col("_from_batch").asc()])
-    return best.where(F.col("_from_batch") == 2).drop("_from_batch")
+def append_once(wh: Warehouse, table: str, batch: DataFrame, batch_id: str) -> None:
+    if not wh.committed(table, batch_id):
+        wh.append_batch(table, batch, batch_id)
 
 
-def best_rows(wh: Warehouse, table: str, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Current content of a best-row sink: the best stored row per key."""
-    return keep_first(wh.read(table), key, order)
+def publish(wh: Warehouse, sink: str, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Merges the changes since the last call into the sink and returns its rows."""
+    last = max((c.seq for c in wh.commits(sink) if c.kind == VERSION), default=0)
+    if wh.live_folders(changes_table(sink), since=last):
+        changes = wh.read(changes_table(sink), since=last)
+        wh.write_version(sink, keep_first(wh.read(sink).unionByName(changes), key, order), "publish")
+    return wh.read(sink)

@@ -149,7 +149,9 @@ def _order(no, changed, nature="DEV"):
 
 def test_daily_runs_match_a_loop_of_daily_loads(spark):
     # Made-up orders whose headers and returns become visible on different days.
-    day = lambda n: datetime(2025, 3, n, 12, tzinfo=timezone.utc)
+    def day(n):
+        return datetime(2025, 3, n, 12, tzinfo=timezone.utc)
+
     orders = [_order(1, day(2)), _order(2, day(4)), _order(3, datetime(2024, 12, 1, tzinfo=timezone.utc), "VE")]
     items = [(1, "1", 1, 10, 1, 2.0, 1.0, 5.0, None), (1, "1", 2, 10, 1, 3.0, 1.0, 5.0, None),
              (1, "1", 3, 10, 1, 4.0, 1.0, 5.0, None)]
@@ -177,3 +179,15 @@ def test_daily_runs_match_a_loop_of_daily_loads(spark):
     got = {r["item_key"]: tuple(r) for r in replay.fact_daily_runs(src, dims, first_day=first).collect()}
     assert got == loaded
     assert {v[5] for v in got.values()} == {1, 2, 999999}
+
+
+def test_stale_reasons_match_two_loads(spark, odd_folder):
+    src = ErpSource(spark, odd_folder)
+    dims = dimensions.fresh_dimensions(src)
+    before = src.erp_return.where(F.col("registered_at") < F.lit(jobs.EARLIER_LOAD_AT))
+    then, now = (
+        {r["item_key"]: r["reason_id"] for r in facts.fact_sales_item(src, dims, returns=returns).rows.collect()}
+        for returns in (before, src.erp_return)
+    )
+    expected = {(k, then[k], now[k]) for k in then if then[k] != now[k]}
+    assert expected and {tuple(r) for r in jobs.stale_reasons(spark, odd_folder).collect()} == expected

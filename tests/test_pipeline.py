@@ -1,15 +1,19 @@
 """Whole-run properties: reruns change nothing, stops resume cleanly,
 incremental loads never touch loaded rows, refreshes never orphan facts."""
 
+import os
 import tempfile
-
-from oracle import normalise
 from datetime import date
 
 import pytest
+from helpers import source
+from oracle import normalise
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from starload.plans import dimensions, facts, pipeline
+from starload.operators.checks import ConstraintError
+from starload.plans import dimensions, facts, pipeline, warehouse
+from starload.schema import struct
 from starload.sources import ErpSource
 
 
@@ -33,10 +37,11 @@ def test_first_run_then_rerun(spark, sample_folder, expected_fact):
     first = {r.table_name: r for r in pipeline.load_warehouse(wh, src)}
     assert first["fact_sales_item"].inserted == sum(expected_fact.values())
     assert all(r.updated == 0 for r in first.values())
-    before = {t: _rows(wh.read(t)) for t in first}
+    before = {t: _rows(wh.read(t)) for t in [*first, "quarantine"]}
+    assert before["quarantine"]
     second = pipeline.load_warehouse(wh, src)
     assert all(r.inserted == 0 and r.updated == 0 for r in second)
-    assert {t: _rows(wh.read(t)) for t in first} == before
+    assert {t: _rows(wh.read(t)) for t in before} == before
     assert _rows(wh.read("fact_sales_item")) == expected_fact
     log = wh.read("etl_run_log")
     assert log.count() == 14 and log.where(F.col("status") != "ok").count() == 0
@@ -110,3 +115,40 @@ def test_scheduled_runs_grow_the_fact(spark, sample_folder, expected_fact):
     fact_rows = [r["inserted"] for r in log.where(F.col("table_name") == "fact_sales_item").orderBy("run_id").collect()]
     assert sum(fact_rows) == wh.read("fact_sales_item").count()
     assert wh.read("fact_sales_item").select("item_key").distinct().count() == sum(fact_rows)
+
+
+def test_bad_fact_rows_are_never_written(spark, sample_folder):
+    src = ErpSource(spark, sample_folder)
+    wh = _new_wh(spark)
+    dims = dimensions.fresh_dimensions(src)
+    rows = facts.fact_sales_item(src, dims).rows
+    for bad in (rows.withColumn("customer_id", F.lit(-5).cast("bigint")), rows.unionByName(rows)):
+        with pytest.raises(ConstraintError):
+            pipeline.append_fact(wh, bad, dims, "bad")
+    assert not os.path.exists(wh.table_folder("fact_sales_item"))
+
+
+def test_repeated_quarantined_rows_are_counted_and_stored_once(spark):
+    src = source(spark, erp_activity=[(1, "x" * 201), (1, "x" * 201), (2, "y")])
+    wh = _new_wh(spark)
+    for run in ("first", "second"):
+        assert pipeline.load_dimension(wh, "dim_activity", dimensions.dim_activity(src), run).quarantined == 2
+    assert [r["run_id"] for r in wh.read("quarantine").collect()] == ["first"]
+
+
+def test_an_activity_with_two_descriptions_fails_its_dimension_alone(spark):
+    src = source(spark, erp_activity=[(1, "a"), (1, "b")], erp_person=[(7, "Cliente", None, 1, 1)])
+    with pytest.raises(Exception, match="conflicting source rows"):
+        pipeline.load_dimension(_new_wh(spark), "dim_activity", dimensions.dim_activity(src), "run")
+    customers = dimensions.dim_customer(src, dimensions.known_activities(src)).rows
+    assert [r["activity_id"] for r in customers.collect()] == [1]
+
+
+def test_only_a_missing_commit_log_is_an_empty_warehouse(spark, monkeypatch):
+    wh = _new_wh(spark)
+    assert not wh.exists("dim_branch")
+    monkeypatch.setattr(warehouse, "COMMIT_SCHEMA", struct("other string"))
+    spark.createDataFrame([("x",)], "other string").write.parquet(wh.commit_path)
+    with pytest.raises(AnalysisException):
+        _reopened = pipeline.open_warehouse(spark, wh.root)
+        _reopened.exists("dim_branch")

@@ -4,7 +4,8 @@ no Python in the plan and no cartesian product."""
 import contextlib
 import io
 
-from starload.plans import jobs
+from starload.plans import dimensions, facts, jobs, replay
+from starload.sources import ErpSource
 
 
 def _plan(df) -> str:
@@ -24,7 +25,8 @@ def _scan_of(plan: str, table: str) -> str:
 
 
 def test_fact_plan_pushes_filters_and_prunes(spark, sample_folder):
-    plan = _plan(jobs.fact_sales_item(spark, sample_folder))
+    src = ErpSource(spark, sample_folder)
+    plan = _plan(facts.fact_sales_item(src, dimensions.fresh_dimensions(src)).rows)
     headers = _scan_of(plan, "erp_order")
     assert "GreaterThanOrEqual(issue_date,2025-01-01)" in headers
     assert "EqualTo(status,6)" in headers
@@ -33,6 +35,19 @@ def test_fact_plan_pushes_filters_and_prunes(spark, sample_folder):
 
 
 def test_no_python_or_cartesian_in_any_job(spark, sample_folder):
-    for name in ("fact_order", "dropped_lines_report", "sales_by_activity", "check_lengths", "fact_sales_item_daily_runs"):
+    for name in ("order_item_totals", "dropped_lines_report", "sales_by_activity", "check_lengths", "fact_sales_item_daily_runs"):
         plan = _plan(getattr(jobs, name)(spark, sample_folder))
         assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan, name
+
+
+def test_order_lines_are_scanned_once(spark, sample_folder):
+    src = ErpSource(spark, sample_folder)
+    dims = dimensions.fresh_dimensions(src)
+    for name, df in {
+        "dropped_lines_report": jobs.dropped_lines_report(spark, sample_folder),
+        "extract_order_items": jobs.extract_order_items(spark, sample_folder),
+        "stale_reasons": replay.stale_reasons(src, dims, jobs.EARLIER_LOAD_AT),
+        "fact_daily_runs": replay.fact_daily_runs(src, dims),
+    }.items():
+        scans = [line for line in _plan(df).splitlines() if "Location:" in line and "/erp_order_item.parquet" in line]
+        assert len(scans) == 1, name

@@ -2,12 +2,14 @@
 batching and restarts."""
 
 import tempfile
+from datetime import date, datetime, timezone
 
 from oracle import normalise
 
 from pyspark.sql import functions as F
 
 from starload.plans import dimensions, facts, pipeline
+from starload.schema import SOURCE_SCHEMAS
 from starload.sources import ErpSource
 from starload.streaming import fact_stream, header_stream, returns_daily
 
@@ -16,14 +18,14 @@ def _rows(df):
     return normalise(tuple(r) for r in df.collect())
 
 
-def _land_in_waves(spark, df, waves, start):
+def _land_in_waves(spark, df, waves, load):
     landing = tempfile.mkdtemp(prefix="landing-")
     checkpoint = tempfile.mkdtemp(prefix="ckpt-")
     for i in range(waves):
         part = df.where(F.pmod(F.xxhash64(*df.columns), F.lit(waves)) == i).orderBy(F.rand(i)).repartition(3)
         part.write.mode("append").parquet(landing)
-        # A new query object on the same checkpoint: a restart between waves.
-        start(landing, checkpoint).awaitTermination()
+        # New queries on the same checkpoint: a restart between waves.
+        load(landing, checkpoint)
 
 
 def test_fact_stream_equals_batch_fact(spark, sample_folder):
@@ -33,39 +35,32 @@ def test_fact_stream_equals_batch_fact(spark, sample_folder):
     dims = pipeline.stored_dimensions(wh)
     _land_in_waves(
         spark, src.erp_order_item, 3,
-        lambda landing, ckpt: fact_stream.start(spark, src, dims, landing, wh, ckpt, files_per_batch=2),
+        lambda landing, ckpt: fact_stream.load(spark, src, dims, landing, wh, ckpt, files_per_batch=2),
     )
     expected = facts.fact_sales_item(src, dimensions.fresh_dimensions(src)).rows
     assert _rows(fact_stream.current_fact(wh)) == _rows(expected)
 
 
-def test_replayed_batch_adds_nothing(spark, sample_folder):
-    src = ErpSource(spark, sample_folder)
-    wh = fact_stream.open_sink(spark, tempfile.mkdtemp(prefix="wh-"))
-    pipeline.load_dimensions(wh, src, "dims")
-    dims = pipeline.stored_dimensions(wh)
-    lines = src.erp_order_item
-    first = fact_stream.merge_lines(wh, src, dims, lines, "epoch-0")
-    assert first > 0
-    assert fact_stream.merge_lines(wh, src, dims, lines, "epoch-0") == 0
-    assert fact_stream.merge_lines(wh, src, dims, lines, "epoch-1") == 0
+def test_header_stream_keeps_latest_version(spark):
+    day = date(2025, 3, 1)
 
+    def change(no, hour, status, value):
+        return (1, None, no, 1, 1, "VE", status, day, day, 1.0, value, None, datetime(2025, 3, 2, hour, tzinfo=timezone.utc))
 
-def test_header_stream_keeps_latest_version(spark, sample_folder):
-    src = ErpSource(spark, sample_folder)
+    changes = [
+        change(1, 8, 1, 5.0), change(1, 9, 6, 4.0), change(1, 7, 9, 9.0), change(1, 9, 6, 4.0),
+        # Equal times: the greatest remaining columns win, a null value being the smallest.
+        change(2, 8, 6, None), change(2, 8, 6, 3.0), change(2, 8, 1, 99.0),
+    ]
+    table = spark.createDataFrame(changes, SOURCE_SCHEMAS["erp_order"])
     wh = header_stream.open_sink(spark, tempfile.mkdtemp(prefix="wh-"))
     _land_in_waves(
-        spark, src.erp_order, 2,
-        lambda landing, ckpt: header_stream.start(spark, landing, wh, ckpt, files_per_batch=1),
+        spark, table, 3,
+        lambda landing, ckpt: (header_stream.load(spark, landing, wh, ckpt, files_per_batch=1), header_stream.current_headers(wh)),
     )
-    got = header_stream.current_headers(wh)
-    orders = src.erp_order
-    # Brute force: the greatest row per key under the same order, computed in one batch.
-    from starload.operators.dedup import keep_first
-
-    expected = keep_first(orders, header_stream.KEY, header_stream.version_order())
-    assert _rows(got) == _rows(expected)
-    assert got.count() == orders.select(*header_stream.KEY).distinct().count()
+    got = {r["order_no"]: (r["status"], r["order_value"]) for r in header_stream.current_headers(wh).collect()}
+    assert got == {1: (6, 4.0), 2: (6, 3.0)}
+    assert wh.read(header_stream.SINK).count() == 2
 
 
 def test_daily_returns_count_distinct_rows(spark, sample_folder):
@@ -76,7 +71,7 @@ def test_daily_returns_count_distinct_rows(spark, sample_folder):
     doubled = returns.unionByName(returns)
     _land_in_waves(
         spark, doubled, 2,
-        lambda landing, ckpt: returns_daily.start(spark, landing, wh, ckpt, files_per_batch=1),
+        lambda landing, ckpt: returns_daily.load(spark, landing, wh, ckpt, files_per_batch=1),
     )
     got = {r["day"]: (r["n_returns"], r["n_items"], r["n_no_reason"]) for r in returns_daily.daily_counts(wh).collect()}
     pdf = returns.toPandas().drop_duplicates()
