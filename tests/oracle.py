@@ -5,10 +5,8 @@ from __future__ import annotations
 
 import math
 import os
-import re
 from collections import Counter
 from datetime import datetime, timezone
-from pathlib import Path
 
 import duckdb
 
@@ -16,41 +14,6 @@ TABLES = (
     "erp_branch", "erp_activity", "erp_return_reason", "erp_person", "erp_staff", "erp_product",
     "erp_order", "erp_order_item", "erp_return", "dw_customer_prior",
 )
-SQL_FOLDER = Path(__file__).resolve().parent.parent / "starload" / "plans"
-# Results other statements read as views, in dependency order.
-VIEWS = (
-    "dim_activity", "dim_customer_load", "dim_salesrep", "dim_return_reason", "dim_product",
-    "fact_order", "fact_sales_item",
-)
-
-
-def statement(name: str) -> str:
-    return (SQL_FOLDER / f"{name}.sql").read_text()
-
-
-def with_views(name: str) -> str:
-    """The statement of ``name`` preceded by the views it reads, as CTEs."""
-    sql = statement(name)
-    text = _strip_comments(sql)
-    needed = [
-        v for v in VIEWS
-        if v != name and re.search(rf"\b{v}\b", text) and not re.search(rf"\b{v}\s+AS\s*\(", text, re.I)
-    ]
-    if not needed:
-        return sql
-    ctes = ",\n".join(f"{v} AS (\n{_strip_comments(statement(v))}\n)" for v in needed)
-    body = _strip_comments(sql).strip()
-    if body[:4].upper() == "WITH":
-        return f"WITH {ctes},\n{body[4:]}"
-    return f"WITH {ctes}\n{body}"
-
-
-def _strip_comments(sql: str) -> str:
-    return "\n".join(line for line in sql.splitlines() if not line.strip().startswith("--"))
-
-
-def available() -> list[str]:
-    return sorted(p.stem for p in SQL_FOLDER.glob("*.sql"))
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:

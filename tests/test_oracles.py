@@ -4,9 +4,9 @@ exactly, on the sample tables and on the tables with odd rows."""
 import oracle
 import pytest
 
-from starload.plans import jobs
+from starload.plans import jobs, statements
 
-NAMES = oracle.available()
+NAMES = statements.names()
 # Jobs that must fail on the odd tables: one activity id there carries two
 # different descriptions, and the activity dimension refuses to pick one.
 FAIL_ON_ODD = {"dim_activity", "sales_by_activity"}
@@ -22,6 +22,6 @@ def test_job_matches_sql(spark, sample_folder, odd_folder, name, which):
             job(spark, folder).collect()
         return
     got = [tuple(r) for r in job(spark, folder).collect()]
-    expected = oracle.run_sql(folder, oracle.with_views(name))
+    expected = oracle.run_sql(folder, statements.standalone(name))
     extra, missing = oracle.diff(got, expected)
     assert not extra and not missing, (list(extra.items())[:3], list(missing.items())[:3])
