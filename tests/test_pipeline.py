@@ -150,5 +150,4 @@ def test_only_a_missing_commit_log_is_an_empty_warehouse(spark, monkeypatch):
     monkeypatch.setattr(warehouse, "COMMIT_SCHEMA", struct("other string"))
     spark.createDataFrame([("x",)], "other string").write.parquet(wh.commit_path)
     with pytest.raises(AnalysisException):
-        _reopened = pipeline.open_warehouse(spark, wh.root)
-        _reopened.exists("dim_branch")
+        pipeline.open_warehouse(spark, wh.root).exists("dim_branch")
