@@ -8,7 +8,6 @@ it, so a lost executor costs at most the work of one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starload.llm import curriculum, decontamination, histogram_shards, language_id, simhash
 from starload.llm.jobs import SCHEDULES, SHARDS
