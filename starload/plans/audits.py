@@ -17,6 +17,7 @@ from starload.operators import quarantine
 from starload.operators.merge import detect_changes as label_changes
 from starload.plans import facts
 from starload.plans.dimensions import Dimensions
+from starload.plans.warehouse import Warehouse
 from starload.rules import DEFAULT_RULES, LoadRules
 from starload.sources import ErpSource
 
@@ -90,6 +91,45 @@ def check_foreign_keys(src: ErpSource, relations=FOREIGN_KEYS) -> DataFrame:
     return _union(frames)
 
 
+# References between warehouse tables; parents name the column alike.
+REFERENCES: tuple[tuple[str, str, str], ...] = (
+    ("dim_customer", "activity_id", "dim_activity"),
+    ("fact_order", "branch_id", "dim_branch"),
+    ("fact_order", "customer_id", "dim_customer"),
+    ("fact_order", "salesrep_id", "dim_salesrep"),
+    ("fact_sales_item", "branch_id", "dim_branch"),
+    ("fact_sales_item", "customer_id", "dim_customer"),
+    ("fact_sales_item", "salesrep_id", "dim_salesrep"),
+    ("fact_sales_item", "product_id", "dim_product"),
+    ("fact_sales_item", "reason_id", "dim_return_reason"),
+    ("fact_sales_item", "order_key", "fact_order"),
+)
+
+
+def stored_references(wh: Warehouse, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """Rows with a value, and rows whose value the parent lacks, per reference between stored tables.
+
+    Each reference reads one column of the child and reduces it to its distinct
+    values before it meets the parent, so a frequent value costs one row.
+    """
+    order_key = F.substring("item_key", 1, sum(rules.order_key_widths))
+    frames = []
+    for child, column, parent in REFERENCES:
+        value = order_key if (child, column) == ("fact_sales_item", "order_key") else F.col(column)
+        used = wh.read(child).groupBy(value.alias("value")).agg(F.count("*").alias("n")).where("value IS NOT NULL")
+        known = wh.read(parent).select(F.col(column).alias("value"), F.lit(True).alias("known"))
+        frames.append(
+            used.join(known, "value", "left").agg(
+                F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
+                F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("n"))), F.lit(0)).alias("n_missing"),
+            ).select(
+                F.lit(child).alias("child_table"), F.lit(column).alias("child_column"), F.lit(parent).alias("parent_table"),
+                "n_rows", "n_missing",
+            )
+        )
+    return _union(frames)
+
+
 # Natural keys of the source tables.
 PRIMARY_KEYS: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("erp_branch", ("branch_id",)),

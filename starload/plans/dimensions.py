@@ -66,9 +66,11 @@ def known_activities(src: ErpSource) -> DataFrame:
     return _activities(src)[0].select("activity_id").distinct()
 
 
-def prepare_customers(src: ErpSource) -> DataFrame:
-    """ERP persons in the dimension's shape: names blanked, flag defaulted."""
-    return src.erp_person.select(
+def filled_customers(persons: DataFrame, *kept: str) -> DataFrame:
+    """ERP persons in the dimension's shape: names blanked, flag defaulted.
+    Columns in ``kept`` stay as they are."""
+    return persons.select(
+        *kept,
         "customer_id",
         blank_if_null("legal_name").alias("legal_name"),
         blank_if_null("trade_name").alias("trade_name"),
@@ -83,7 +85,13 @@ def dim_customer(src: ErpSource, activities: DataFrame) -> Built:
     ``activities`` is the activity dimension the customers must reference; a
     null activity is valid.
     """
-    prepared = quarantine.with_presence(prepare_customers(src), activities, "activity_id", "_known_activity")
+    rows, bad = split_customers(filled_customers(src.erp_person), activities)
+    return Built(collapse_or_fail(rows, ["customer_id"], "dim_customer"), bad)
+
+
+def split_customers(filled: DataFrame, activities: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Customers that the dimension can take, and those set aside with the rule they break."""
+    prepared = quarantine.with_presence(filled, activities, "activity_id", "_known_activity")
     rows, bad = quarantine.split(
         prepared,
         [
@@ -93,8 +101,7 @@ def dim_customer(src: ErpSource, activities: DataFrame) -> Built:
             ("unknown_activity", F.col("activity_id").isNotNull() & ~F.col("_known_activity")),
         ],
     )
-    rows = rows.drop("_known_activity")
-    return Built(collapse_or_fail(rows, ["customer_id"], "dim_customer"), bad.drop("_known_activity"))
+    return rows.drop("_known_activity"), bad.drop("_known_activity")
 
 
 def dim_salesrep(src: ErpSource) -> Built:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions import active_flag
-from starload.plans import audits, dimensions, facts, pipeline, replay, reports
+from starload.plans import audits, customer_history, dimensions, facts, pipeline, replay, reports
 from starload.session import scratch_folder
 from starload.sources import ErpSource
 from starload.sources.slices import read_in_slices
@@ -85,6 +85,13 @@ def dim_customer_load(spark: SparkSession, folder: str) -> DataFrame:
     return _store_dimension(spark, "dim_customer", _customers(_src(spark, folder)))
 
 
+def dim_customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    wh, src = _new_warehouse(spark), _src(spark, folder)
+    run = pipeline.load_customer_history(wh, src, dimensions.known_activities(src), "load")
+    pipeline.write_run_log(wh, [run], "load")
+    return wh.read("dim_customer_history")
+
+
 def dim_salesrep(spark: SparkSession, folder: str) -> DataFrame:
     return _store_dimension(spark, "dim_salesrep", dimensions.dim_salesrep(_src(spark, folder)))
 
@@ -199,6 +206,21 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_price_quantiles(_fact(src), src.erp_product)
 
 
+def sales_customer_versions(spark: SparkSession, folder: str) -> DataFrame:
+    src = _src(spark, folder)
+    history = customer_history.customer_history(src, dimensions.known_activities(src)).rows
+    return customer_history.sales_customer_versions(_fact(src), history)
+
+
+def order_status_flow(spark: SparkSession, folder: str) -> DataFrame:
+    src = _src(spark, folder)
+    return reports.order_status_flow(src.erp_order, src.erp_order_log)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.products_bought_together(_fact(_src(spark, folder)))
+
+
 # -- audits ----------------------------------------------------------------
 def audit_orphan_items(spark: SparkSession, folder: str) -> DataFrame:
     return audits.audit_orphan_items(_src(spark, folder))
@@ -299,6 +321,14 @@ def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.metrics_frame(spark, runs)
 
 
+def load_and_audit_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads every table, order headers included, and checks the references between them as stored."""
+    wh, src = _new_warehouse(spark), _src(spark, folder)
+    pipeline.load_warehouse(wh, src)
+    pipeline.write_run_log(wh, [pipeline.load_orders(wh, src, "headers")], "headers")
+    return audits.stored_references(wh)
+
+
 def load_warehouse_rerun(spark: SparkSession, folder: str) -> DataFrame:
     wh = _new_warehouse(spark)
     src = _src(spark, folder)

@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from starload.operators.checks import assert_valid
 from starload.operators.merge import INSERT, UPDATE, new_rows, replace_by_key, upsert
-from starload.plans import dimensions, facts
+from starload.plans import customer_history, dimensions, facts
 from starload.plans.dimensions import Built, Dimensions
 from starload.plans.warehouse import Warehouse
 from starload.rules import DEFAULT_RULES, LoadRules
-from starload.schema import DIMENSIONS, WAREHOUSE, struct
+from starload.schema import DIMENSIONS, FACT_COLUMNS, WAREHOUSE, struct
 from starload.session import checkpoint_folder
 from starload.sources import ErpSource
 
@@ -36,7 +36,9 @@ RUN_LOG_SCHEMA = struct(
     "status string, started_at timestamp, finished_at timestamp"
 )
 METRICS_SCHEMA = "table_name string, inserted bigint, updated bigint"
-EXTRA_TABLES = {"quarantine": QUARANTINE_SCHEMA, "etl_run_log": RUN_LOG_SCHEMA}
+PURGED = "purged_sales_item"
+PURGED_SCHEMA = struct(f"{FACT_COLUMNS}, run_id string")
+EXTRA_TABLES = {"quarantine": QUARANTINE_SCHEMA, "etl_run_log": RUN_LOG_SCHEMA, PURGED: PURGED_SCHEMA}
 
 # Attributes compared by the upsert of each dimension (all non-key columns).
 COMPARED: dict[str, list[str]] = {
@@ -302,6 +304,43 @@ def replace_fact_rows(wh: Warehouse, batch: DataFrame, run_id: str) -> dict[str,
     return {a: int(actions.get.get(a) or 0) for a in ("replaced", "added")}
 
 
+def purge_fact(wh: Warehouse, src: ErpSource, run_id: str, rules: LoadRules = DEFAULT_RULES) -> int:
+    """Removes stored fact rows whose item key today's sources no longer load,
+    such as those of cancelled orders; returns how many went.
+
+    The removed rows are stored first, in a table of their own, and decide what
+    leaves the fact. A run stopped in between is completed by calling it again
+    with the same ``run_id``.
+    """
+    stored = wh.read("fact_sales_item")
+    if not wh.committed(PURGED, run_id):
+        loadable, _ = facts.loadable_lines(src, stored_dimensions(wh), rules)
+        gone = stored.join(loadable.select("item_key"), "item_key", "left_anti")
+        wh.append_batch(PURGED, gone.withColumn("run_id", F.lit(run_id)), run_id)
+    removed = purged_rows(wh, run_id)
+    n_removed = removed.count()
+    if n_removed:
+        wh.write_version("fact_sales_item", stored.join(removed.select("item_key"), "item_key", "left_anti"), run_id)
+    return n_removed
+
+
+def purged_rows(wh: Warehouse, run_id: str) -> DataFrame:
+    """The fact rows that a purge removed, as they were stored."""
+    return wh.read(PURGED).where(F.col("run_id") == run_id).drop("run_id")
+
+
+def load_customer_history(wh: Warehouse, src: ErpSource, activities: DataFrame, run_id: str) -> TableRun:
+    """Rebuilds the customer history from the log and replaces the stored one."""
+    run = TableRun("dim_customer_history", started_at=_now())
+    built = customer_history.customer_history(src, activities)
+    run.quarantined = record_quarantine(wh, run.table_name, built.quarantine, ["customer_id", "log_id"], run_id)
+    rows = built.rows.checkpoint()
+    assert_valid(rows, WAREHOUSE[run.table_name], {"activity_id": activities})
+    run.inserted = wh.write_version(run.table_name, rows, run_id)
+    run.finished_at = _now()
+    return run
+
+
 class OrphanedFacts(RuntimeError):
     """A dimension refresh would orphan stored fact rows."""
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starload.functions import month_start
 from starload.rules import DEFAULT_RULES, LoadRules
+from starload.session import checkpoint_folder
 
 
 def _sales(fact: DataFrame, rules: LoadRules) -> DataFrame:
@@ -170,3 +171,57 @@ def approx_price_quantiles(
         F.percentile_approx("sale_price", [0.5, 0.9], accuracy).alias("_q"),
     )
     return agg.select("group_id", "n_lines", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+def order_status_flow(orders: DataFrame, log: DataFrame) -> DataFrame:
+    """Moves between workflow statuses per branch, with the hours they took.
+
+    ``log`` holds earlier statuses, ``orders`` the present one. Repeated events
+    are neighbours once sorted, so one shuffle by order serves both to drop them
+    and to pair each event with the one before.
+    """
+    event = ["branch_id", "series", "order_no", "status", "changed_at"]
+    events = orders.select(*event).unionByName(log.select(*event))
+    in_time = Window.partitionBy("branch_id", "series", "order_no").orderBy("changed_at", "status")
+    now = F.struct("status", "changed_at")
+    moves = events.withColumn("_now", now).withColumn("_before", F.lag("_now").over(in_time)).where(
+        F.col("_before").isNotNull() & (F.col("_now") != F.col("_before"))
+    )
+    hours = (F.unix_micros("changed_at") - F.unix_micros("_before.changed_at")) / F.lit(3.6e9)
+    return moves.groupBy("branch_id", F.col("_before.status").alias("from_status"), F.col("status").alias("to_status")).agg(
+        F.count(F.lit(1)).alias("n_moves"), F.avg(hours).alias("avg_hours"), F.max(hours).alias("max_hours")
+    )
+
+
+def products_bought_together(fact: DataFrame, min_orders: int = 2, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """Pairs of products sold together in at least ``min_orders`` orders, with
+    confidence in both directions and lift.
+
+    The fact has one row per order and product. Its sales are gathered into one
+    row per order, which is stored once and then read for the pairs and for the
+    totals; an order's pairs are formed within its row and counted before they are shuffled.
+    """
+    checkpoint_folder(fact.sparkSession)
+    order = F.substring("item_key", 1, sum(rules.order_key_widths))
+    baskets = _sales(fact, rules).groupBy(order.alias("order_key")).agg(
+        F.sort_array(F.collect_set("product_id")).alias("products")
+    ).checkpoint()
+    n_baskets = baskets.count()
+    per_product = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+    firsts = baskets.select("products", F.posexplode("products").alias("_at", "product_a"))
+    later = F.slice("products", F.col("_at") + 2, F.size("products"))
+    pairs = firsts.select("product_a", F.explode(later).alias("product_b"))
+    counted = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_orders")).where(F.col("n_orders") >= min_orders)
+    for side in ("a", "b"):
+        totals = per_product.select(F.col("product").alias(f"product_{side}"), F.col("n").alias(f"orders_{side}"))
+        counted = counted.join(totals, f"product_{side}")
+    return counted.select(
+        "product_a",
+        "product_b",
+        "n_orders",
+        "orders_a",
+        "orders_b",
+        (F.col("n_orders") / F.col("orders_a")).alias("confidence_ab"),
+        (F.col("n_orders") / F.col("orders_b")).alias("confidence_ba"),
+        (F.col("n_orders") * F.lit(float(n_baskets)) / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"),
+    )

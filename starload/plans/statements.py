@@ -9,7 +9,7 @@ _FOLDER = Path(__file__).resolve().parent
 # Results that other statements read by name, in dependency order.
 _VIEWS = (
     "dim_activity", "dim_customer_load", "dim_salesrep", "dim_return_reason", "dim_product",
-    "fact_order", "fact_sales_item",
+    "fact_order", "fact_sales_item", "dim_customer_history",
 )
 
 

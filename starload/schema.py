@@ -65,6 +65,11 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
         "branch_id bigint, series string, order_no bigint, product_id bigint, line_no int, "
         "reason_id bigint, registered_at timestamp"
     ),
+    "erp_person_log": struct(
+        "log_id bigint, customer_id bigint, op string, changed_at timestamp, legal_name string, "
+        "trade_name string, activity_id bigint, is_active int"
+    ),
+    "erp_order_log": struct("branch_id bigint, series string, order_no bigint, status int, changed_at timestamp"),
     "dw_customer_prior": struct(
         "customer_id bigint, legal_name string, trade_name string, activity_id bigint, is_active boolean"
     ),
@@ -126,6 +131,16 @@ WAREHOUSE: dict[str, TableSpec] = {
             ("customer_id", "legal_name", "is_active"),
             {"legal_name": 200, "trade_name": 200},
         ),
+        TableSpec(
+            "dim_customer_history",
+            struct(
+                "customer_id bigint, version int, legal_name string, trade_name string, activity_id bigint, "
+                "is_active boolean, valid_from timestamp, valid_to timestamp"
+            ),
+            ("customer_id", "version"),
+            ("customer_id", "version", "legal_name", "is_active", "valid_from"),
+            {"legal_name": 200, "trade_name": 200},
+        ),
         TableSpec(
             "dim_salesrep",
             struct("salesrep_id bigint, salesrep_name string"),

@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = (
     "erp_branch", "erp_activity", "erp_return_reason", "erp_person", "erp_staff", "erp_product",
-    "erp_order", "erp_order_item", "erp_return", "dw_customer_prior",
+    "erp_order", "erp_order_item", "erp_return", "erp_person_log", "erp_order_log", "dw_customer_prior",
 )
 
 
