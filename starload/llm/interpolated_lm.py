@@ -86,18 +86,20 @@ class _Block:
         self.ids, self.sizes = row.ids, np.asarray(row.sizes, np.int64)
         self.starts = np.r_[0, np.cumsum(self.sizes)[:-1]]
         self.doc_folds = np.asarray(row.folds, np.int64)
-        self.folds = np.repeat(self.doc_folds, self.sizes)
+        self.folds = np.repeat(np.sign(self.doc_folds).astype(np.int8), self.sizes)
         word = words[tokens]
         before = np.r_[np.uint64(0), word[:-1]]
         before[self.starts] = xxhash.xxh64_intdigest(END)
         pair = (before * np.uint64(0x9E3779B97F4A7C15) ^ word) * np.uint64(0xC2B2AE3D27D4EB4F)
         pair ^= pair >> np.uint64(32)
+        del word, before
         order = np.argsort(words)
-        place = np.empty(len(words), np.int64)
+        place = np.empty(len(words), np.int32)
         place[order] = np.arange(len(words))
-        pairs, self.pair = np.unique(pair, return_inverse=True)
+        pairs, inverse = np.unique(pair, return_inverse=True)
+        self.pair = inverse.astype(np.int32)
         self.keys, self.word = {1: words[order], 2: pairs}, place[tokens]
-        self.before = np.r_[0, self.word[:-1]]
+        self.before = np.roll(self.word, 1)
         self.before[self.starts] = place[tokens[-1]]  # every text ends with END
 
     def of(self, order: int) -> np.ndarray:
@@ -145,11 +147,11 @@ def _frequency(before: np.ndarray) -> np.ndarray:
     return np.frexp(before)[1]
 
 
-def _counts(row, block: _Block) -> dict[tuple[int, str], np.ndarray]:
+def _counts(row, *kinds: str) -> dict[tuple[int, str], np.ndarray]:
     replies = sorted(row.replies, key=lambda r: (r["gram"], r["part"]))
     return {
         (gram, kind): np.concatenate([_unpack(r[kind], np.uint64) for r in replies if r["gram"] == gram]).astype(np.float64)
-        for gram in (1, 2) for kind in ("seen", "deleted")
+        for gram in (1, 2) for kind in kinds
     }
 
 
@@ -158,7 +160,7 @@ def deleted_events(batches: Iterator[pd.DataFrame], tokens: int, distinct: int)
     for batch in batches:
         for row in batch.itertuples(index=False):
             block = _Block(row)
-            counts, at = _counts(row, block), np.flatnonzero(block.folds == 0)
+            counts, at = _counts(row, "seen", "deleted"), np.flatnonzero(block.folds == 0)
             left = {g: counts[g, "seen"] - counts[g, "deleted"] for g in (1, 2)}
             before = left[1][block.before[at]]
             p = _probabilities(left[2][block.pair[at]], before, left[1][block.word[at]], tokens, distinct)
@@ -196,10 +198,11 @@ def score_blocks(batches: Iterator[pd.DataFrame], weights: np.ndarray, tokens: i
     for batch in batches:
         for row in batch.itertuples(index=False):
             block = _Block(row)
-            counts = _counts(row, block)
+            counts = _counts(row, "seen")
             word, before = counts[1, "seen"][block.word], counts[1, "seen"][block.before]
             p = _probabilities(counts[2, "seen"][block.pair], before, word, tokens, distinct)
-            mixed = np.einsum("tk,kt->t", weights[_frequency(before)], p)
+            bucket = _frequency(before)
+            mixed = sum(weights[bucket, k] * p[k] for k in range(3))
             total = lambda x: np.add.reduceat(x, block.starts)
             yield pd.DataFrame({
                 "id": block.ids, "fold": block.doc_folds, "n_tokens": block.sizes, "n_known": total((word > 0).astype(np.int64)),
