@@ -21,6 +21,16 @@ def test_shards_are_even_and_slots_have_no_gaps(spark, scratch):
     assert all(len(s) == 1 for t, s in homes.items() if not t.startswith("copy"))
 
 
+def test_ranges_within_a_shard_change_nothing(spark, scratch):
+    rows = [(i, "the same text" if i % 3 == 0 else f"text {i} " * (i % 23)) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = shard_documents(docs, 3, scratch, tolerance=0).select("doc_id", "shard", "slot")
+    in_ranges = shard_documents(docs, 3, scratch + "-ranges", tolerance=0, range_bytes=5000).select("doc_id", "shard", "slot")
+    places = {r.doc_id: (r.shard, r.slot) for r in in_ranges.collect()}
+    assert len(places) == len(set(places.values())) == len(rows)
+    assert places == {r.doc_id: (r.shard, r.slot) for r in whole.collect()}
+
+
 def test_odd_and_empty_tables(odd_docs, scratch):
     got = shard_documents(odd_docs, 3, scratch).collect()
     assert len(got) == odd_docs.count() and {r.shard for r in got} <= {0, 1, 2}
