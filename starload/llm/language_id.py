@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -143,17 +143,26 @@ def train(examples: Sequence[tuple[str, str, float]], size: int = 16, epochs: in
     return LanguageModel(languages, w)
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter, so that its language can be told."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def training_words(labelled: DataFrame, text: str = "text", lang: str = "lang", documents: int = 3000, words_per_language: int = 5000) -> list[tuple[str, str, float]]:
-    """The most frequent words of each language in a sample of labelled documents.
+    """The most frequent words of each language in a sample of its labelled documents.
 
-    About ``documents`` documents are chosen by a hash of their text, whatever
-    the size of the table, and at most ``words_per_language`` words of each
-    language reach Spark's driver. Rows without text or language are left out.
+    About ``documents`` different texts of each language are chosen by a hash,
+    whatever the size of the table, and one at least, so that a rare language is
+    learned too. At most ``words_per_language`` words of each language reach
+    Spark's driver. Rows without language or without a letter are left out.
     """
-    usable = labelled.where(labelled[text].isNotNull() & labelled[lang].isNotNull())
-    share = min(1.0, documents / max(1, usable.count()))
-    chosen = usable.where(F.pmod(F.xxhash64(usable[text]), F.lit(1_000_000)) < int(share * 1_000_000))
-    words = chosen.select(chosen[lang].alias("lang"), F.explode(F.split(chosen[text], r"[\x20\x09-\x0D]+")).alias("word"))
+    place = F.xxhash64(labelled[text]).bitwiseAND(F.lit((1 << 52) - 1))
+    usable = labelled.where(labelled[lang].isNotNull() & has_letter(labelled[text])).select(
+        labelled[lang].alias("lang"), labelled[text].alias("text"), place.alias("place"))
+    share = F.least(documents / F.approx_count_distinct("place"), F.lit(1.0))
+    last = F.greatest(F.min("place"), (share * float(1 << 52)).cast("long"))
+    chosen = usable.join(F.broadcast(usable.groupBy("lang").agg(last.alias("last"))), "lang").where("place <= last")
+    words = chosen.select("lang", "text").distinct().select("lang", F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word"))
     counts = words.where("word != '' and length(word) <= 64").groupBy("lang", "word").count()
     order = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     top = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= words_per_language)
@@ -202,8 +211,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
             yield pd.DataFrame({"best": p.argmax(1).astype(np.int32), "score": np.clip(p.max(1), 0, 1)})
 
     found = free_name(docs, "found")
-    known = F.coalesce(docs[text].rlike(r"\p{L}"), F.lit(False))
-    read = docs.select(*without(docs, ["lang_pred", "score"]), known.alias(f"{found}_letter"), predict(docs[text]).alias(found))
+    read = docs.select(*without(docs, ["lang_pred", "score"]), has_letter(docs[text]).alias(f"{found}_letter"), predict(docs[text]).alias(found))
     names = F.lit(model.languages).cast("array<string>")
     letter = F.col(f"{found}_letter")
     return read.withColumns({

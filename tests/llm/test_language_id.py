@@ -44,3 +44,14 @@ def test_held_out_accuracy_and_odd_rows(spark, odd_docs):
 def test_without_labels_nothing_is_known(odd_docs):
     model = train(training_words(odd_docs.where("lang is null")))
     assert {r.lang_pred for r in identify(odd_docs, model).collect()} == {"und"}
+
+
+def test_rare_languages_are_learned_from_large_tables(spark):
+    # Invented words: a common language, one with two documents and one with many copies of a single text.
+    docs = spark.range(100_000).selectExpr(
+        "case when id < 2 then concat('schung', id) when id < 20000 then 'lheões' else concat('katori', id) end as text",
+        "case when id < 2 then 'xb' when id < 20000 then 'xc' else 'xa' end as lang",
+    )
+    words = training_words(docs)
+    assert {(w, n) for w, lang, n in words if lang != "xa"} == {("schung0", 1), ("schung1", 1), ("lheões", 1)}
+    assert 2500 < sum(lang == "xa" for _, lang, _ in words) < 3500
