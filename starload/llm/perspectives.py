@@ -11,6 +11,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from starload.session import scratch_folder
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 
@@ -20,6 +23,41 @@ def _plain(text: Column) -> Column:
     return F.replace(F.coalesce(text, F.lit("")), F.lit("<|"), F.lit("< |"))
 
 
+def _in_parts(turns: DataFrame, most: int) -> DataFrame:
+    """``turns`` with ``part``, and with ``copies``: how many equal rows of the part the row stands for.
+
+    Turns with and without a number are counted apart. Only where there are more
+    than ``most`` of them in a conversation are they sorted, in blocks of one
+    task each, and numbered from the sums of the blocks before. Equal rows are
+    one row with a count there, so a block doesn't grow with them.
+    """
+    spark, order = turns.sparkSession, ["turn", "who", "text"]
+    turns = turns.withColumn("run", F.struct("id", F.isnull("turn").alias("unnumbered")))
+    long_path, blocks_path = scratch_folder(spark, "long-runs"), scratch_folder(spark, "turn-blocks")
+    turns.groupBy("run").count().where(F.col("count") > most).select(F.col("run").alias("long_run")).write.parquet(long_path)
+    long = spark.read.parquet(long_path)
+    is_long = F.col("run") == F.col("long_run")
+    counted = turns.join(long, is_long, "left_semi").groupBy("run", *order).agg(F.count("*").alias("n"))
+    counted.repartitionByRange("run", *order).withColumn("block", F.spark_partition_id()).write.parquet(blocks_path)
+
+    blocks = spark.read.parquet(blocks_path)
+    earlier = Window.partitionBy("run").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    sums = blocks.groupBy("run", "block").agg(F.sum("n").alias("in_block"))
+    starts = sums.select("run", "block", F.coalesce(F.sum("in_block").over(earlier), F.lit(0)).alias("before"))
+    along = Window.partitionBy("run", "block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    placed = blocks.withColumn("end", F.sum("n").over(along)).join(starts, ["run", "block"]).withColumn("end", F.col("before") + F.col("end"))
+    start = F.col("end") - F.col("n")
+    parts = F.sequence(F.floor(start / most), F.floor((F.col("end") - 1) / most))
+    cut = placed.withColumn("k", F.explode(parts)).withColumn(
+        "copies", F.least("end", (F.col("k") + 1) * most) - F.greatest(start, F.col("k") * most))
+
+    def numbered(rows: DataFrame, k: Column, copies: Column) -> DataFrame:
+        part = F.when(F.col("run")["unnumbered"], -1 - k).otherwise(k).cast("long")
+        return rows.select(F.col("run")["id"].alias("id"), *order, part.alias("part"), copies.cast("int").alias("copies"))
+
+    return numbered(turns.join(long, is_long, "left_anti"), F.lit(0), F.lit(1)).unionByName(numbered(cut, F.col("k"), F.col("copies")))
+
+
 def rotate_perspectives(
     turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", speaker: str = "role", text: str = "text",
     narrators: Sequence[str] = ("system",), turns_per_part: int = 256,
@@ -33,19 +71,21 @@ def rotate_perspectives(
     rendered under their own role and get no perspective.
 
     Turns stand in order of their number; those with equal numbers in order of
-    speaker and text, repeated rows included. A dialogue is cut into parts by
-    turn number, so one endless conversation is spread over many rows; turns
-    without a number form a last part (-1). A null speaker takes part as
-    ``unknown``, a null text is an empty turn, and a null conversation id is one
-    conversation. A conversation of narrators only gives no row.
+    speaker and text, repeated rows included. A dialogue is cut into parts of
+    ``turns_per_part`` turns, so one endless conversation is spread over many
+    rows; turns without a number form the last parts (-1, -2, ...). A null
+    speaker takes part as ``unknown``, a null text is an empty turn, and a null
+    conversation id is one conversation. A conversation of narrators only gives
+    no row.
     """
     who = F.coalesce(turns[speaker].cast("string"), F.lit("unknown"))
     plain = turns.select(
         turns[conversation].alias("id"), who.alias("who"), turns[turn].alias("turn"), turns[text].alias("text"),
-        F.coalesce(F.floor(turns[turn] / turns_per_part), F.lit(-1)).cast("long").alias("part"),
     )
     people = plain.where(~F.col("who").isin(list(narrators))).select(F.col("id").alias("person_id"), F.col("who").alias("perspective")).distinct()
-    parts = plain.groupBy("id", "part").agg(F.array_sort(F.collect_list(F.struct("turn", "who", "text"))).alias("turns"))
+    rows = F.array_sort(F.collect_list(F.struct("turn", "who", "text", "copies")))
+    repeated = F.flatten(F.transform(rows, lambda t: F.array_repeat(t, t["copies"])))
+    parts = _in_parts(plain, turns_per_part).groupBy("id", "part").agg(repeated.alias("turns"))
     seen = parts.join(people, F.col("id").eqNullSafe(F.col("person_id")))
 
     def piece(t: Column) -> Column:

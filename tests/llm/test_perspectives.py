@@ -24,3 +24,15 @@ def test_long_and_odd_conversations_keep_every_turn(spark):
     assert {(r.perspective, r.part): len(r.mask) for r in got if r.conv_id == 5} == {
         ("unknown", -1): 1, ("unknown", 0): 0, ("b", -1): 0, ("b", 0): 2}
     assert rotate_perspectives(turns.limit(0)).count() == 0
+
+
+def test_no_part_holds_more_turns_than_allowed(spark):
+    # Invented turns: many with one number, many without any, and many equal rows.
+    rows = [(None, 7, "a", f"t{i:03}") for i in range(250)] + [(None, None, "a", f"u{i:03}") for i in range(120)] + [(1, 900, "b", "same")] * 230
+    turns = spark.createDataFrame(rows + [(1, 5, "b", "first")], "conv_id long, turn long, role string, text string")
+    got = {(r.conv_id, r.part): r for r in rotate_perspectives(turns, turns_per_part=100).collect()}
+    assert {k: r.n_turns for k, r in got.items()} == {
+        (None, 0): 100, (None, 1): 100, (None, 2): 50, (None, -1): 100, (None, -2): 20, (1, 0): 100, (1, 1): 100, (1, 2): 31}
+    said = "".join(got[None, part].dialogue for part in (0, 1, 2, -1, -2))
+    assert said == "".join(f"<|im_start|>assistant\n{text}<|im_end|>\n" for _, _, _, text in rows[:370])
+    assert "first" in got[1, 0].dialogue and all(len(r.mask) == r.n_turns for r in got.values())
