@@ -15,10 +15,15 @@ from starload.session import scratch_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without text or without a letter, whose language can't be told."""
+    """Drops documents without text or without a letter, whose language can't be told.
+
+    If no document is labelled, there is no language to learn, and all others stay.
+    """
     model = language_id.train(language_id.training_words(docs))
+    if not model.languages:
+        return docs.where(language_id.has_letter(docs["text"]))
     told = language_id.identify(docs, model)
-    return told.where("lang_pred != 'und'").select(*docs.columns)
+    return told.where("score > 0").select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

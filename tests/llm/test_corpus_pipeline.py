@@ -1,5 +1,6 @@
-import corpus_pipeline
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 
 
 def test_stages_keep_columns_and_take_effect(spark, sample_folder):
@@ -18,3 +19,9 @@ def test_odd_rows_pass_every_stage(spark, odd_docs, sample_folder):
         for _, stage in corpus_pipeline.STAGES:
             out = stage(spark, docs, sample_folder)
             assert out.count() <= 2 * docs.count()
+
+
+def test_documents_without_labels_are_kept(spark, odd_docs):
+    docs = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, docs, "").collect()
+    assert sorted(r.text for r in kept) == sorted(r.text for r in docs.collect() if any(map(str.isalpha, r.text or "")))
