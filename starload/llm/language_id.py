@@ -116,13 +116,13 @@ def new_weights(languages: int, size: int, seed: int = 7) -> Weights:
     return {k: (rng.standard_normal(s) * 0.3 / max(1, s[0] ** 0.25)).astype(np.float32) for k, s in shapes.items()}
 
 
-def train(examples: Sequence[tuple[str, str, float]], size: int = 16, epochs: int = 12, rate: float = 0.01, seed: int = 7) -> LanguageModel:
+def train(examples: Sequence[tuple[bytes, str, float]], size: int = 16, epochs: int = 12, rate: float = 0.01, seed: int = 7) -> LanguageModel:
     """Fits a network to ``(word, language, weight)`` examples by Adam. Without examples it knows no language."""
     languages = sorted({x[1] for x in examples})
     w = new_weights(len(languages), size, seed)
     by_length: dict[int, list[tuple[bytes, int, float]]] = defaultdict(list)
     for word, language, weight in examples:
-        for piece in _pieces(word.encode()):
+        for piece in _pieces(word):
             by_length[len(piece)].append((piece, languages.index(language), weight))
     batches, rng = [], np.random.default_rng(seed)
     for same in by_length.values():
@@ -148,9 +148,12 @@ def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
-def training_words(labelled: DataFrame, text: str = "text", lang: str = "lang", documents: int = 3000, words_per_language: int = 5000) -> list[tuple[str, str, float]]:
+def training_words(labelled: DataFrame, text: str = "text", lang: str = "lang", documents: int = 3000, words_per_language: int = 5000) -> list[tuple[bytes, str, float]]:
     """The most frequent words of each language in a sample of its labelled documents.
 
+    Long words, such as whole sentences of a script without spaces, are counted
+    in the pieces that they are read in.
+
     About ``documents`` different texts of each language are chosen by a hash,
     whatever the size of the table, and one at least, so that a rare language is
     learned too. At most ``words_per_language`` words of each language reach
@@ -163,10 +166,13 @@ def training_words(labelled: DataFrame, text: str = "text", lang: str = "lang",
     last = F.greatest(F.min("place"), (share * float(1 << 52)).cast("long"))
     chosen = usable.join(F.broadcast(usable.groupBy("lang").agg(last.alias("last"))), "lang").where("place <= last")
     words = chosen.select("lang", "text").distinct().select("lang", F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word"))
-    counts = words.where("word != '' and length(word) <= 64").groupBy("lang", "word").count()
+    code = F.col("word").cast("binary")
+    starts = F.sequence(F.lit(1), F.octet_length("word"), F.lit(PIECE))
+    pieces = words.where("word != ''").select("lang", F.explode(F.transform(starts, lambda i: F.substring(code, i, F.lit(PIECE)))).alias("word"))
+    counts = pieces.groupBy("lang", "word").count()
     order = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     top = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= words_per_language)
-    return sorted((r["word"], r["lang"], float(r["count"]) ** 0.5) for r in top.collect())
+    return sorted((bytes(r["word"]), r["lang"], float(r["count"]) ** 0.5) for r in top.collect())
 
 
 def pooled(texts: Iterator[pd.Series], model: LanguageModel) -> Iterator[np.ndarray]:

@@ -53,5 +53,14 @@ def test_rare_languages_are_learned_from_large_tables(spark):
         "case when id < 2 then 'xb' when id < 20000 then 'xc' else 'xa' end as lang",
     )
     words = training_words(docs)
-    assert {(w, n) for w, lang, n in words if lang != "xa"} == {("schung0", 1), ("schung1", 1), ("lheões", 1)}
+    assert {(w.decode(), n) for w, lang, n in words if lang != "xa"} == {("schung0", 1), ("schung1", 1), ("lheões", 1)}
     assert 2500 < sum(lang == "xa" for _, lang, _ in words) < 3500
+
+
+def test_scripts_without_spaces_are_learned(spark):
+    # Invented sentences; those of one language have no spaces.
+    rng = random.Random(3)
+    rows = [(i, text(rng, "xa", 20), "xa") for i in range(60)] + [(i, "".join(rng.choices("กขคงจ", k=90)), "xt") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = train(training_words(docs.where("doc_id < 40")))
+    assert all(r.lang == r.lang_pred for r in identify(docs.where("doc_id >= 40"), model).collect())
