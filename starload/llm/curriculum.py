@@ -3,8 +3,9 @@
 A source's weight follows a schedule over training time, given at equally
 spaced times with straight lines between. Its integral is the source's share of
 the mix; the share of it that has passed by some time is the source's cumulative
-demand. A document stands at a fixed pseudo-random place in its source, and the
-time at which the demand reaches that place is the document's training position.
+demand. Documents stand in a fixed pseudo-random order in their source, and the
+time at which the demand reaches the words before a document is its training
+position.
 """
 
 from __future__ import annotations
@@ -92,14 +93,15 @@ def plan_mix(
     """
     added = ["size", "source_size", "target", "times", "positions"]
     place_name, source_name = free_name(docs, "place"), free_name(docs, "mix_source")
-    bits = (1 << 52) - 1
-    place = F.xxhash64(docs[doc_id], docs[text]).bitwiseAND(F.lit(bits)) / float(bits + 1)
+    places = 1 << 52
+    place = F.xxhash64(docs[doc_id], docs[text]).bitwiseAND(F.lit(places - 1))
     size = F.coalesce(F.regexp_count(docs[text], F.lit(WORD)), F.lit(0)).cast("long")
     sized = docs.select(*without(docs, added), docs[source].alias(source_name), size.alias("size"), place.alias(place_name))
 
-    parts = sized.groupBy(
-        F.col(source_name).alias("source"), F.floor(F.col(place_name) * _PARTS).alias("part")
-    ).agg(F.sum("size").alias("part_size"))
+    # Documents equal in id and text share a place.
+    at_place = sized.groupBy(F.col(source_name).alias("source"), F.col(place_name).alias("spot")).agg(F.sum("size").alias("spot_size"))
+    at_place = at_place.withColumn("part", F.floor(F.col("spot") / (places // _PARTS)))
+    parts = at_place.groupBy("source", "part").agg(F.sum("spot_size").alias("part_size"))
     sources = parts.groupBy("source").agg(F.sum("part_size").alias("source_size"))
     weights = [schedule_areas(s)[-1] for s in schedules]
     targets = source_targets(sources, weights, budget, most)
@@ -115,14 +117,22 @@ def plan_mix(
         .agg(F.max(F.when(F.col("middle") < F.col("target") - F.col("passes") * F.col("source_size") - 1e-6, F.col("part") + 1)).alias("part_end"))
         .select(
             F.col("source").alias("mix_key"), "source_size", "kind", "target", "passes",
-            (F.coalesce("part_end", F.lit(0)) / _PARTS).alias("end"),
+            (F.coalesce("part_end", F.lit(0)) * (places // _PARTS)).alias("end"),
         )
     )
-    joined = sized.join(ends, F.col(source_name).eqNullSafe(F.col("mix_key")))
+    # The words before each place: those of earlier parts, and those before it in its own.
+    starts = parts.select(
+        F.col("source").alias("start_source"), F.col("part").alias("start_part"), (F.sum("part_size").over(along) - F.col("part_size")).alias("start"))
+    inside = Window.partitionBy("source", "part").orderBy("spot").rowsBetween(Window.unboundedPreceding, -1)
+    before = at_place.withColumn("inside", F.coalesce(F.sum("spot_size").over(inside), F.lit(0))).join(
+        starts, F.col("source").eqNullSafe(F.col("start_source")) & (F.col("part") == F.col("start_part"))
+    ).select(F.col("source").alias("mix_source_key"), F.col("spot").alias("mix_spot"), (F.col("start") + F.col("inside")).alias("mix_before"))
+    joined = sized.join(F.broadcast(ends), F.col(source_name).eqNullSafe(F.col("mix_key"))).join(
+        before, F.col(source_name).eqNullSafe(F.col("mix_source_key")) & (F.col(place_name) == F.col("mix_spot")))
     times = F.col("passes") + ((F.col(place_name) < F.col("end")) & (F.col("passes") < most)).cast("int")
 
     def position(turn: Column) -> Column:
-        share = F.least((turn + F.col(place_name)) * F.col("source_size") / F.greatest("target", F.lit(1e-9)), F.lit(1.0))
+        share = F.least((turn * F.col("source_size") + F.col("mix_before")) / F.greatest("target", F.lit(1e-9)), F.lit(1.0))
         at = F.lit(None).cast("double")
         for kind, schedule in enumerate(schedules):
             at = F.when(F.col("kind") == kind, time_of_demand(schedule, share)).otherwise(at)

@@ -57,3 +57,12 @@ def test_order_repeats_documents_and_reruns_agree(odd_docs):
     again = training_order(plan_mix(odd_docs.repartition(3), SCHEDULES)).collect()
     assert sorted(map(str, rows)) == sorted(map(str, again))
     assert plan_mix(odd_docs.limit(0), SCHEDULES).count() == 0
+
+
+def test_positions_count_the_words_before(spark):
+    # One source, most of it in three long documents; its weight is constant.
+    docs = spark.createDataFrame([(i, "w " * (5000 if i < 3 else 1 + i % 9), "s") for i in range(200)], "doc_id long, text string, source string")
+    before = 0
+    for r in sorted(plan_mix(docs, [(1.0, 1.0)]).collect(), key=lambda r: r.positions[0]):
+        assert r.positions[0] == pytest.approx(before / r.target)
+        before += r.size
