@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm import (
-    curriculum, decontamination, histogram_shards, interpolated_lm, language_id, line_frequency, perspectives, repeated_bytes, simhash, warc,
+    collocations, curriculum, decontamination, histogram_shards, interpolated_lm, language_id, line_frequency, perspectives, repeated_bytes,
+    simhash, toxicity, warc,
 )
 from starload.session import scratch_folder
 
@@ -110,3 +111,24 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document once strings of 200 bytes that stand anywhere else are removed."""
     cut = repeated_bytes.remove_repeats(_table(spark, folder, "documents"), scratch_folder(spark, "repeats"), length=200)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from the toxic ones among four fifths of the labels.
+
+    Labels of harmless documents serve only to tell the share of toxic ones.
+    """
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.coalesce(_fold(5) == 0, F.lit(False))
+    known = labels.where(~held_out)
+    prior = known.agg(F.avg("toxic")).first()[0] or 0.0
+    model = toxicity.train(docs.where(~held_out), known.where("toxic = 1").select("doc_id"), prior, scratch_folder(spark, "toxic-sample"))
+    scored = toxicity.score(docs.select("doc_id", "text", held_out.alias("held_out")), model)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def phrases_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 word pairs and triples of each language that belong together most."""
+    docs = _table(spark, folder, "documents")
+    counted = collocations.count_phrases(docs, scratch_folder(spark, "phrases"), least=10)
+    return collocations.strongest(counted, least=10, top=2000)
