@@ -193,7 +193,7 @@ def _count(batches: Iterable[pd.DataFrame], most: int) -> Iterator[pd.DataFrame]
         yield written(lang)
 
 
-def count_phrases(docs: DataFrame, scratch: str, least: int, text: str = "text", lang: str = "lang", most: int = 1 << 20, merged: int = _MERGED) -> DataFrame:
+def count_phrases(docs: DataFrame, scratch: str, least: int, text: str = "text", lang: str = "lang", most: int = 1 << 19, merged: int = _MERGED) -> DataFrame:
     """``lang, phrase, n_words, f`` of all phrases of one to three words that stand ``least`` times in a language.
 
     A-Z count as lower case, a phrase ends at a line end or one of ``.,;:!?``,
