@@ -9,6 +9,7 @@ return reasons, where the rule picks a winner.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -208,3 +209,28 @@ def _fresh_dimensions(src: ErpSource, rules: LoadRules) -> Dimensions:
         reason=built["dim_return_reason"].rows,
         product=built["dim_product"].rows,
     )
+
+
+#: The key column of each dimension that facts refer to.
+FACT_KEYS = {
+    "dim_branch": "branch_id", "dim_customer": "customer_id", "dim_salesrep": "salesrep_id",
+    "dim_return_reason": "reason_id", "dim_product": "product_id",
+}
+
+
+def stored_keys(src: ErpSource, folder: str, rules: LoadRules = DEFAULT_RULES) -> Dimensions:
+    """The dimensions of a first load with their key columns only, written to
+    ``folder`` and read back; activities, which no fact refers to, stay lazy.
+
+    Spark splits the rows of a hot customer or product only in joins whose other
+    side is a plain scan, not one that is still aggregated in the same plan.
+    """
+    fresh = fresh_dimensions(src, rules)
+    tables = fresh.as_dict()
+    keys = [tables[d].select(F.lit(d).alias("dimension"), F.col(k).alias("id")) for d, k in FACT_KEYS.items()]
+    reduce(DataFrame.unionByName, keys).write.partitionBy("dimension").parquet(folder)
+    stored = src.spark.read.schema("id bigint, dimension string").parquet(folder)
+    read = {d: stored.where(F.col("dimension") == d).select(F.col("id").alias(k)) for d, k in FACT_KEYS.items()}
+    return Dimensions(
+        read["dim_branch"], fresh.activity, read["dim_customer"], read["dim_salesrep"], read["dim_return_reason"], read["dim_product"],
+    )

@@ -30,12 +30,19 @@ def _dims(src: ErpSource) -> dimensions.Dimensions:
     return dimensions.fresh_dimensions(src)
 
 
+def _keys(src: ErpSource) -> dimensions.Dimensions:
+    """The dimensions' keys, stored once for each source."""
+    if "stored_keys" not in src.memo:
+        src.memo["stored_keys"] = dimensions.stored_keys(src, scratch_folder(src.spark, "dimension-keys"))
+    return src.memo["stored_keys"]
+
+
 def _fact(src: ErpSource) -> DataFrame:
-    return facts.fact_sales_item(src, _dims(src)).rows
+    return facts.fact_sales_item(src, _keys(src)).rows
 
 
 def _orders(src: ErpSource) -> DataFrame:
-    return facts.fact_order(src, _dims(src)).rows
+    return facts.fact_order(src, _keys(src)).rows
 
 
 # -- tables of a first load, stored in a new warehouse and read back ----------
@@ -47,7 +54,7 @@ def _store_dimension(spark: SparkSession, name: str, built: dimensions.Built) ->
 
 def fact_sales_item(spark: SparkSession, folder: str, by_line: bool = False) -> DataFrame:
     wh, src = _new_warehouse(spark), _src(spark, folder)
-    run = pipeline.load_fact(wh, src, "load", dims=_dims(src), by_line=by_line)
+    run = pipeline.load_fact(wh, src, "load", dims=_keys(src), by_line=by_line)
     pipeline.write_run_log(wh, [run], "load")
     return wh.read("fact_sales_item")
 
@@ -58,14 +65,14 @@ def fact_sales_item_by_line(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     wh, src = _new_warehouse(spark), _src(spark, folder)
-    bad = facts.fact_sales_item(src, _dims(src)).quarantine
+    bad = facts.fact_sales_item(src, _keys(src)).quarantine
     pipeline.record_quarantine(wh, "fact_sales_item", bad, pipeline.LINE_KEY, "load")
     return pipeline.quarantined_lines(wh)
 
 
 def fact_order(spark: SparkSession, folder: str) -> DataFrame:
     wh, src = _new_warehouse(spark), _src(spark, folder)
-    pipeline.write_run_log(wh, [pipeline.load_orders(wh, src, "load", dims=_dims(src))], "load")
+    pipeline.write_run_log(wh, [pipeline.load_orders(wh, src, "load", dims=_keys(src))], "load")
     return wh.read("fact_order")
 
 
@@ -118,8 +125,8 @@ def sort_items(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def extract_order_items(spark: SparkSession, folder: str, slices: int = 8) -> DataFrame:
-    return read_in_slices(_src(spark, folder).erp_order_item, "order_no", slices)
+def extract_order_items(spark: SparkSession, folder: str, rows_per_slice: int = 1_000_000) -> DataFrame:
+    return read_in_slices(_src(spark, folder).erp_order_item, "order_no", rows_per_slice)
 
 
 def apply_column_defaults(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,19 +153,19 @@ def sales_by_month_branch(spark: SparkSession, folder: str) -> DataFrame:
 def top_products_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
     src = _src(spark, folder)
     dims = _dims(src)
-    return reports.top_products_by_revenue(facts.fact_sales_item(src, dims).rows, dims.product)
+    return reports.top_products_by_revenue(_fact(src), dims.product)
 
 
 def sales_by_activity(spark: SparkSession, folder: str) -> DataFrame:
     src = _src(spark, folder)
     dims = _dims(src)
-    return reports.sales_by_activity(facts.fact_sales_item(src, dims).rows, dims.customer, dims.activity)
+    return reports.sales_by_activity(_fact(src), dims.customer, dims.activity)
 
 
 def salesrep_monthly_ranking(spark: SparkSession, folder: str) -> DataFrame:
     src = _src(spark, folder)
     dims = _dims(src)
-    return reports.salesrep_monthly_ranking(facts.fact_sales_item(src, dims).rows, dims.salesrep)
+    return reports.salesrep_monthly_ranking(_fact(src), dims.salesrep)
 
 
 def return_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,7 +187,7 @@ def customer_order_span(spark: SparkSession, folder: str) -> DataFrame:
 def inactive_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     src = _src(spark, folder)
     dims = _dims(src)
-    return reports.inactive_product_sales(facts.fact_sales_item(src, dims).rows, dims.product)
+    return reports.inactive_product_sales(_fact(src), dims.product)
 
 
 def order_item_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,7 +201,7 @@ def count_by_year(spark: SparkSession, folder: str) -> DataFrame:
 def audit_reason_usage(spark: SparkSession, folder: str) -> DataFrame:
     src = _src(spark, folder)
     dims = _dims(src)
-    return reports.audit_reason_usage(facts.fact_sales_item(src, dims).rows, dims.reason)
+    return reports.audit_reason_usage(_fact(src), dims.reason)
 
 
 def approx_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,8 +215,9 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_customer_versions(spark: SparkSession, folder: str) -> DataFrame:
     src = _src(spark, folder)
-    history = customer_history.customer_history(src, dimensions.known_activities(src)).rows
-    return customer_history.sales_customer_versions(_fact(src), history)
+    wh = _new_warehouse(spark)
+    pipeline.load_customer_history(wh, src, dimensions.known_activities(src), "load")
+    return customer_history.sales_customer_versions(_fact(src), wh.read("dim_customer_history"))
 
 
 def order_status_flow(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,7 +282,7 @@ def detect_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def dropped_lines_report(spark: SparkSession, folder: str) -> DataFrame:
     src = _src(spark, folder)
-    return audits.dropped_lines_report(src, _dims(src))
+    return audits.dropped_lines_report(src, _keys(src))
 
 
 def unknown_product_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,12 +310,12 @@ def measure_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 # -- loads over time -------------------------------------------------------
 def fact_sales_item_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
     src = _src(spark, folder)
-    return replay.fact_daily_runs(src, _dims(src))
+    return replay.fact_daily_runs(src, _keys(src))
 
 
 def stale_reasons(spark: SparkSession, folder: str) -> DataFrame:
     src = _src(spark, folder)
-    return replay.stale_reasons(src, _dims(src), EARLIER_LOAD_AT)
+    return replay.stale_reasons(src, _keys(src), EARLIER_LOAD_AT)
 
 
 # -- whole warehouse runs --------------------------------------------------

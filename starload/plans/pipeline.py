@@ -290,17 +290,27 @@ def metrics_frame(spark: SparkSession, runs: list[TableRun]) -> DataFrame:
     return spark.createDataFrame([(r.table_name, r.inserted, r.updated) for r in runs], METRICS_SCHEMA)
 
 
+def _issue_years(rows: DataFrame) -> list[int]:
+    return sorted(r[0] for r in rows.select(F.year("issue_date")).distinct().collect())
+
+
 def replace_fact_rows(wh: Warehouse, batch: DataFrame, run_id: str) -> dict[str, int]:
     """Correction load: stored rows whose key is in ``batch`` are replaced by
     the batch row (delete then insert), new keys are added, other rows stay.
 
-    The new table is written as a new version, never over the folders it
-    reads. Returns the numbers of rows replaced and added, counted during the write.
+    Only the issue years that lose or gain a row are written anew, in one
+    commit, and never over the folders read. Returns the numbers of rows
+    replaced and added, counted during the write.
     """
-    merged = replace_by_key(batch, wh.read("fact_sales_item"), ["item_key"])
+    checkpoint_folder(wh.spark)
+    batch = batch.checkpoint()
+    stored = wh.read("fact_sales_item")
+    lost = stored.select("item_key", "issue_date").join(batch.select("item_key"), "item_key", "left_semi")
+    years = _issue_years(lost.select("issue_date").union(batch.select("issue_date")))
+    merged = replace_by_key(batch, wh.read("fact_sales_item", years=years), ["item_key"])
     actions = Observation()
     counted = merged.observe(actions, *[F.count_if(F.col("action") == a).alias(a) for a in ("replaced", "added")])
-    wh.write_version("fact_sales_item", counted.drop("action"), run_id)
+    wh.replace_years("fact_sales_item", counted.drop("action"), run_id, years)
     return {a: int(actions.get.get(a) or 0) for a in ("replaced", "added")}
 
 
@@ -309,18 +319,19 @@ def purge_fact(wh: Warehouse, src: ErpSource, run_id: str, rules: LoadRules = DE
     such as those of cancelled orders; returns how many went.
 
     The removed rows are stored first, in a table of their own, and decide what
-    leaves the fact. A run stopped in between is completed by calling it again
-    with the same ``run_id``.
+    leaves the fact; only their issue years are written anew. A run stopped in
+    between is completed by calling it again with the same ``run_id``.
     """
-    stored = wh.read("fact_sales_item")
     if not wh.committed(PURGED, run_id):
         loadable, _ = facts.loadable_lines(src, stored_dimensions(wh), rules)
-        gone = stored.join(loadable.select("item_key"), "item_key", "left_anti")
+        gone = wh.read("fact_sales_item").join(loadable.select("item_key"), "item_key", "left_anti")
         wh.append_batch(PURGED, gone.withColumn("run_id", F.lit(run_id)), run_id)
     removed = purged_rows(wh, run_id)
     n_removed = removed.count()
     if n_removed:
-        wh.write_version("fact_sales_item", stored.join(removed.select("item_key"), "item_key", "left_anti"), run_id)
+        years = _issue_years(removed)
+        kept = wh.read("fact_sales_item", years=years).join(removed.select("item_key"), "item_key", "left_anti")
+        wh.replace_years("fact_sales_item", kept, run_id, years)
     return n_removed
 
 

@@ -5,33 +5,38 @@ is reading, so tables are stored as folders that are written once:
 
 * a dimension (or any replaced table) is a sequence of full *versions*;
 * the item fact is a sequence of appended *batches*, each partitioned by issue
-  year.
+  year, and of *replacements*, which hold some issue years as they are from then
+  on. Years that a change doesn't touch keep their files.
 
 A folder becomes part of a table only when a record naming it is appended to
 the commit log (``<root>/_commits``), after its data write has finished. A run
 that dies mid-write leaves an uncommitted folder nobody reads, so every
 committed batch is atomic and a rerun sees exactly the committed rows.
-Readers take the latest committed version plus the batches committed after it.
+Readers take the latest committed version plus what was committed after it,
+without the years that a later replacement holds.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starload.schema import WAREHOUSE, struct
 
 COMMIT_SCHEMA = struct(
-    "table_name string, kind string, path string, run_id string, n_rows bigint, seq bigint, committed_at timestamp"
+    "table_name string, kind string, path string, run_id string, n_rows bigint, seq bigint, years array<int>, "
+    "committed_at timestamp"
 )
 VERSION = "version"
 BATCH = "batch"
+REPLACEMENT = "replacement"
 
 
 @dataclass(frozen=True)
@@ -42,6 +47,11 @@ class Commit:
     n_rows: int
     seq: int
     run_id: str = ""
+    years: tuple[int, ...] = ()
+
+    @property
+    def part_id(self) -> str:
+        return self.path.rsplit("part_id=", 1)[1]
 
 
 class Warehouse:
@@ -71,36 +81,39 @@ class Warehouse:
 
     def _read_log(self) -> list[Commit]:
         try:
-            rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path).select(
-                "table_name", "kind", "path", "n_rows", "seq", "run_id"
-            ).collect()
+            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path)
+            # What came before a table's last version is no longer read.
+            last = F.max(F.when(F.col("kind") == VERSION, F.col("seq"))).over(Window.partitionBy("table_name"))
+            live = log.withColumn("last", last).where("last IS NULL OR seq >= last")
+            rows = live.select("table_name", "kind", "path", "n_rows", "seq", "run_id", "years").collect()
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return []
-        found = [Commit(r["table_name"], r["kind"], r["path"], r["n_rows"], r["seq"], r["run_id"]) for r in rows]
+        found = [Commit(*r[:-1], tuple(r["years"] or ())) for r in rows]
         return sorted(found, key=lambda c: c.seq)
 
-    def _commit(self, table: str, kind: str, path: str, run_id: str, n_rows: int) -> None:
+    def _commit(self, table: str, kind: str, path: str, run_id: str, n_rows: int, years: Sequence[int]) -> None:
         seq = time.time_ns()
         record = self.spark.createDataFrame(
-            [(table, kind, path, run_id, int(n_rows), seq)],
-            "table_name string, kind string, path string, run_id string, n_rows bigint, seq bigint",
+            [(table, kind, path, run_id, int(n_rows), seq, list(years))],
+            "table_name string, kind string, path string, run_id string, n_rows bigint, seq bigint, years array<int>",
         ).withColumn("committed_at", F.current_timestamp())
         record.coalesce(1).write.mode("append").parquet(self.commit_path)
         self.commits(table)
-        self._log.append(Commit(table, kind, path, int(n_rows), seq, run_id))
+        self._log.append(Commit(table, kind, path, int(n_rows), seq, run_id, tuple(years)))
 
     # -- reading ----------------------------------------------------------
-    def live_folders(self, table: str, since: int = 0) -> list[str]:
-        """Folders that make up the current contents of ``table``, or those committed after ``since``."""
+    def _live(self, table: str) -> list[Commit]:
+        """The last version of ``table`` and what was committed after it."""
         live: list[Commit] = []
         for c in self.commits(table):
-            if c.kind == VERSION:
-                live = [c]
-            else:
-                live.append(c)
-        return [c.path for c in live if c.n_rows > 0 and c.seq > since]
+            live = [c] if c.kind == VERSION else [*live, c]
+        return live
+
+    def live_folders(self, table: str, since: int = 0) -> list[str]:
+        """Folders with current contents of ``table``, or those committed after ``since``."""
+        return [c.path for c in self._live(table) if c.n_rows > 0 and c.seq > since]
 
     def committed(self, table: str, run_id: str) -> bool:
         """Has ``run_id`` committed anything to ``table``?"""
@@ -109,12 +122,13 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return bool(self.commits(table))
 
-    def read(self, table: str, since: int = 0) -> DataFrame:
+    def read(self, table: str, since: int = 0, years: Sequence[int] | None = None) -> DataFrame:
         """Current rows of ``table``; an empty typed frame if never written.
 
         All folders of a table sit under one table folder as values of the
         ``part_id`` partition column, so one scan with a common base path
-        reads any set of committed folders.
+        reads any set of committed folders. ``years`` limits the scan of the
+        item fact to those issue years.
         """
         schema = self.schemas[table]
         folders = self.live_folders(table, since)
@@ -122,7 +136,15 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         read_schema = StructType(list(schema.fields) + _partition_fields(("part_id",) + self._partitions(table)))
         reader = self.spark.read.schema(read_schema).option("basePath", self.table_folder(table))
-        return reader.parquet(*folders).select(*schema.names)
+        rows = reader.parquet(*folders)
+        older: list[str] = []
+        for c in self._live(table):
+            if c.kind == REPLACEMENT and older:
+                rows = rows.where(~(F.col("part_id").isin(older) & F.col("issue_year").isin(list(c.years))))
+            older.append(c.part_id)
+        if years is not None:
+            rows = rows.where(F.col("issue_year").isin(list(years)))
+        return rows.select(*schema.names)
 
     def table_folder(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -154,12 +176,16 @@ class Warehouse:
         """Appends ``df`` as one atomic batch of ``table``; returns its row count."""
         return self._write(table, BATCH, df, run_id)
 
-    def _write(self, table: str, kind: str, df: DataFrame, run_id: str) -> int:
+    def replace_years(self, table: str, df: DataFrame, run_id: str, years: Sequence[int]) -> int:
+        """Makes ``df`` all that ``table`` holds of the issue years ``years``; returns its row count."""
+        return self._write(table, REPLACEMENT, df, run_id, years)
+
+    def _write(self, table: str, kind: str, df: DataFrame, run_id: str, years: Sequence[int] = ()) -> int:
         folder = self._folder(table, kind, run_id)
         self._guard(table, folder)
         n_rows = _write_counted(self._prepared(table, df), folder, self._partitions(table))
-        if n_rows > 0:
-            self._commit(table, kind, folder, run_id, n_rows)
+        if n_rows > 0 or kind != BATCH:
+            self._commit(table, kind, folder, run_id, n_rows, years)
         return n_rows
 
     def write_uncommitted(self, table: str, df: DataFrame, run_id: str) -> str:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -31,6 +33,8 @@ _TYPES: dict[str, DataType] = {
     "date": DateType(),
     "timestamp": TimestampType(),
     "boolean": BooleanType(),
+    "binary": BinaryType(),
+    "array<int>": ArrayType(IntegerType()),
 }
 
 

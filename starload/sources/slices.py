@@ -29,6 +29,10 @@ def slice_predicates(column: str, lower: int, upper: int, n: int) -> list[str]:
     return preds
 
 
-def read_in_slices(df: DataFrame, column: str, n: int) -> DataFrame:
-    """All rows of ``df`` in ``n`` partitions, each a range of ``column``."""
-    return df.repartitionByRange(n, column)
+def read_in_slices(df: DataFrame, column: str, rows_per_slice: int) -> DataFrame:
+    """All rows of ``df`` in partitions that are each a range of ``column``.
+
+    Their number follows from that of the rows, which Parquet tells without
+    reading them, so slices stay alike in size while a table grows.
+    """
+    return df.repartitionByRange(max(1, -(-df.count() // rows_per_slice)), column)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starload.plans import audits, dimensions, facts, jobs, replay
 from starload.sources import ErpSource
+from starload.sources.slices import read_in_slices
 
 
 def _pdf(src, table):
@@ -18,8 +19,10 @@ def _pdf(src, table):
 
 def test_extract_in_slices_is_the_table(spark, odd_folder):
     src = ErpSource(spark, odd_folder)
-    got = normalise(tuple(r) for r in jobs.extract_order_items(spark, odd_folder, slices=5).collect())
-    assert got == normalise(tuple(r) for r in src.erp_order_item.collect())
+    lines = src.erp_order_item
+    assert normalise(tuple(r) for r in jobs.extract_order_items(spark, odd_folder).collect()) == normalise(tuple(r) for r in lines.collect())
+    sliced = read_in_slices(lines, "order_no", rows_per_slice=-(-lines.count() // 5))
+    assert len({r[0] for r in sliced.select(F.spark_partition_id()).distinct().collect()}) == 5
 
 
 def test_sort_items_order(spark, sample_folder):

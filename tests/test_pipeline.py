@@ -93,6 +93,39 @@ def test_corrections_replace_by_key(spark, sample_folder, expected_fact):
     assert [r["quantity"] for r in after.where(F.col("item_key") == "ZZ").collect()] == [-1.0]
 
 
+def _sales(spark, *rows):
+    """Fact rows of one customer and product: item key, issue date and quantity."""
+    full = [(k, 1, 1, 1, 10, 999999, "VE", 1, day, day, q, 1.0, 1.0, 0.0) for k, day, q in rows]
+    return spark.createDataFrame(full, warehouse.WAREHOUSE["fact_sales_item"].schema)
+
+
+def test_a_correction_writes_only_the_years_it_touches(spark, monkeypatch):
+    wh = _new_wh(spark)
+    old, new = date(2025, 5, 1), date(2026, 5, 1)
+    wh.append_batch("fact_sales_item", _sales(spark, ("a", old, 1.0), ("b", new, 2.0), ("c", date(2027, 1, 1), 3.0)), "first")
+
+    def files(year):
+        read = wh.read("fact_sales_item", years=[year]).select(F.input_file_name()).distinct().collect()
+        return {r[0] for r in read}
+
+    def quantities(warehouse_read=wh):
+        return {r["item_key"]: r["quantity"] for r in warehouse_read.read("fact_sales_item").collect()}
+
+    untouched, first = files(2027), files(2026)
+    fix = _sales(spark, ("b", old, 20.0), ("d", old, 4.0))
+    with monkeypatch.context() as stop:  # a stop before the commit leaves the fact as it was
+        stop.setattr(wh, "_commit", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError, match="stopped"):
+            pipeline.replace_fact_rows(wh, fix, "fix")
+    assert quantities() == {"a": 1.0, "b": 2.0, "c": 3.0} and files(2026) == first
+    assert pipeline.replace_fact_rows(wh, fix, "fix") == {"replaced": 1, "added": 1}
+    after = {"a": 1.0, "b": 20.0, "c": 3.0, "d": 4.0}
+    assert quantities() == after and files(2027) == untouched and files(2026) == set()
+    wh.append_batch("fact_sales_item", _sales(spark, ("e", new, 5.0)), "later")
+    pipeline.replace_fact_rows(wh, _sales(spark, ("c", date(2027, 1, 1), 30.0)), "again")
+    assert quantities(pipeline.open_warehouse(spark, wh.root)) == after | {"e": 5.0, "c": 30.0}
+
+
 def test_refresh_refuses_to_orphan_facts(spark, sample_folder):
     src = ErpSource(spark, sample_folder)
     wh = _new_wh(spark)
