@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: The column that holds those an operator doesn't use.
+_OTHERS = "other_columns"
 _SPACE_BYTE = re.compile(rb"[\x20\x09-\x0D]")
 
 
@@ -35,6 +37,22 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
+def apart(df: DataFrame, used: Iterable[str], change: Callable[[DataFrame], DataFrame], keep: bool = True) -> DataFrame:
+    """``change(df)`` where ``change`` sees only the columns ``used``.
+
+    The others ride along in one column, so none can clash with a name that
+    ``change`` uses inside. The columns that it adds come last and replace others
+    of the same name; without ``keep`` they are left out.
+    """
+    used = [c for c in df.columns if c in set(used)]
+    others = [c for c in df.columns if c not in used]
+    done = change(df.select(*[df[quoted(c)] for c in used], F.struct(F.lit(0).alias("col1"), *[df[quoted(c)].alias(f"col{i}") for i, c in enumerate(others, 2)]).alias(_OTHERS)))
+    added = [c for c in done.columns if c not in used and c != _OTHERS] if keep else []
+    replaced = {c.lower() for c in added}
+    fields = {c: F.col(_OTHERS)[f"col{i}"] for i, c in enumerate(others, 2)}
+    return done.select(*[fields.get(c, F.col(quoted(c))).alias(c) for c in df.columns if c.lower() not in replaced], *added)
+
+
 def utf8(text: Column) -> Column:
     """The text's UTF-8 bytes; a null text has none."""
     return F.coalesce(text.cast("binary"), F.lit(b""))

@@ -42,7 +42,8 @@ def find_splitters(sizes: DataFrame, shards: int, tolerance: float = 0.01) -> li
 
     ``sizes`` has the columns ``key`` (bigint) and ``size``. Each cut lies
     within ``tolerance`` of a shard's size of its ideal place, or between two
-    neighbouring keys. What a round brings to Spark's driver depends on the
+    neighbouring keys. One that falls among equal texts moves to the nearer edge
+    of their group if that lies within five times the tolerance. What a round brings to Spark's driver depends on the
     number of shards, not on that of the rows.
     """
     total = sizes.agg(F.sum("size")).first()[0] or 0
@@ -56,7 +57,8 @@ def find_splitters(sizes: DataFrame, shards: int, tolerance: float = 0.01) -> li
         rows = sizes
         if bits:
             rows = rows.where(F.shiftright("key", 64 - bits).isin([p for p in open_cuts if p is not None]))
-        step = min(64 - bits, _STEP, max(1, _SUMS - len(open_cuts).bit_length()))
+        of_texts = 64 - _ID_BITS
+        step = min((of_texts if bits < of_texts else 64) - bits, _STEP, max(1, _SUMS - len(open_cuts).bit_length()))
         first, bits = not bits, bits + step
         counted = rows.groupBy(F.shiftright("key", 64 - bits).alias("prefix")).agg(F.sum("size").alias("size")).collect()
         bins: dict[int | None, list[tuple[int, int]]] = {}
@@ -69,7 +71,7 @@ def find_splitters(sizes: DataFrame, shards: int, tolerance: float = 0.01) -> li
                 at = min(bisect_right(edges, wanted[cut]) - 1, len(bins[parent]) - 1)
                 prefix = bins[parent][at][0]
                 left, right = wanted[cut] - edges[at], edges[at + 1] - wanted[cut]
-                if min(left, right) <= slack or bits == 64:
+                if min(left, right) <= (slack if bits != of_texts else 5 * slack) or bits == 64:
                     found[cut] = (prefix if left <= right else prefix + 1) << (64 - bits)
                 else:
                     closer.setdefault(prefix, (edges[at], []))[1].append(cut)

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.columns import free_name, utf8, without
+from starload.llm.columns import apart, free_name, utf8, without
 
 _SPACE = r"[\x20\x09-\x0D]+"
 _NOT_SYMBOL = r"[^#*$%&|<>]+"
@@ -87,18 +87,26 @@ def _line_hash(line: Column) -> Column:
 
 def drop_frequent_lines(
     docs: DataFrame, scratch: str, text: str = "text", host: str = "source",
-    max_documents: int = 20, max_lost: float = 0.5,
+    max_documents: int = 20, max_share: float = 0.001, max_lost: float = 0.5,
 ) -> DataFrame:
     """Adds ``clean_text``, ``lost_chars`` and ``depleted``.
 
     A line is frequent on a host if more than ``max_documents`` distinct texts
-    of the host hold it; exact copies of a text count once. Frequent lines are
+    of the host hold it, and more than ``max_share`` of them, so that large hosts
+    are judged like small ones; exact copies of a text count once. Frequent lines are
     taken out, and a document that loses more than ``max_lost`` of the
     characters in its lines is depleted. Lines without a word are left alone. A
     null text loses nothing and stays null; a null host is a host of its own; an
     empty table gives an empty result. ``scratch`` is a new folder on shared
     storage for the line hashes, so that texts are not read for every step.
     """
+    limits = max_documents, max_share, max_lost
+    return apart(docs, [text, host], lambda used: _drop_frequent_lines(used, scratch, text, host, *limits))
+
+
+def _drop_frequent_lines(
+    docs: DataFrame, scratch: str, text: str, host: str, max_documents: int, max_share: float, max_lost: float,
+) -> DataFrame:
     spark = docs.sparkSession
     text_key, host_key = free_name(docs, "text_key"), free_name(docs, "host_key")
     key = F.unhex(F.md5(utf8(docs[text])))
@@ -111,9 +119,11 @@ def drop_frequent_lines(
         .write.parquet(scratch)
     )
     texts = spark.read.schema("host string, key binary, lines array<struct<hash: bigint, chars: int>>").parquet(scratch)
+    held = texts.groupBy(F.col("host").alias("held_host")).agg(F.count("*").alias("held"))
     frequent = (
         texts.select("host", F.explode(F.array_distinct("lines.hash")).alias("hash"))
         .groupBy("host", "hash").count().where(F.col("count") > max_documents)
+        .join(held, F.col("host").eqNullSafe(F.col("held_host"))).where(F.col("count") > F.col("held") * max_share)
         .select(F.col("host").alias("frequent_host"), F.col("hash").alias("frequent_hash"))
     )
     lost = (

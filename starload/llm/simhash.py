@@ -179,7 +179,7 @@ def group_near_duplicates(marked: DataFrame, scratch: str, distance: int = 2, do
         F.col("fingerprint").alias("node"), "first_id", F.coalesce("root", "fingerprint").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     grouped = rooted.select("node", "root").join(smallest, "root").select("node", "component_id")
-    return marked.join(grouped, marked["fingerprint"] == grouped["node"]).drop("node")
+    return marked.join(grouped, marked["fingerprint"] == grouped["node"]).drop(grouped["node"])
 
 
 def keep_first(grouped: DataFrame, doc_id: str = "doc_id") -> DataFrame:
