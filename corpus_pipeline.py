@@ -8,46 +8,60 @@ it, so a lost executor costs at most the work of one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starload.llm import curriculum, decontamination, histogram_shards, language_id, simhash
+from starload.llm.columns import apart
 from starload.llm.jobs import SCHEDULES, SHARDS
 from starload.session import scratch_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without text or without a letter, whose language can't be told.
+    """Labels each document that has no language with the one it is written in.
 
+    Documents without text or without a letter, whose language can't be told, go.
     If no document is labelled, there is no language to learn, and all others stay.
     """
     model = language_id.train(language_id.training_words(docs))
     if not model.languages:
         return docs.where(language_id.has_letter(docs["text"]))
-    told = language_id.identify(docs, model)
-    return told.where("score > 0").select(*docs.columns)
+
+    def told(used: DataFrame) -> DataFrame:
+        found = language_id.identify(used, model).where("lang_pred != 'und'")
+        return found.withColumn("lang", F.coalesce("lang", "lang_pred"))
+
+    return apart(docs, ["text", "lang"], told, keep=False)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group of near copies."""
-    marked = simhash.with_fingerprint(docs, shingle=3)
-    grouped = simhash.group_near_duplicates(marked, scratch_folder(spark, "simhash"), distance=2)
-    return simhash.keep_first(grouped).select(*docs.columns)
+
+    def first(used: DataFrame) -> DataFrame:
+        marked = simhash.with_fingerprint(used, shingle=3)
+        return simhash.keep_first(simhash.group_near_duplicates(marked, scratch_folder(spark, "simhash"), distance=2))
+
+    return apart(docs, ["doc_id", "text"], first, keep=False)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold ten words in a row of a benchmark item."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    found = decontamination.find_contamination(docs, items, scratch_folder(spark, "benchmark"), window=10)
-    return found.where("not contaminated").select(*docs.columns)
+
+    def clean(used: DataFrame) -> DataFrame:
+        return decontamination.find_contamination(used, items, scratch_folder(spark, "benchmark"), window=10).where("not contaminated")
+
+    return apart(docs, ["doc_id", "text"], clean, keep=False)
 
 
 def in_training_order(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Mixes the sources to their weights: a document appears as often as the mix takes it."""
-    return curriculum.training_order(curriculum.plan_mix(docs, SCHEDULES)).select(*docs.columns)
+    return apart(
+        docs, ["doc_id", "text", "source"], lambda used: curriculum.training_order(curriculum.plan_mix(used, SCHEDULES)), keep=False)
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Adds the shard and slot of every document."""
-    return histogram_shards.shard_documents(docs, SHARDS, scratch_folder(spark, "shard-keys"))
+    return apart(docs, ["doc_id", "text"], lambda used: histogram_shards.shard_documents(used, SHARDS, scratch_folder(spark, "shard-keys")))
 
 
 STAGES = [
