@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions import active_flag
-from starload.plans import audits, customer_history, dimensions, facts, pipeline, replay, reports
+from starload.plans import audits, customer_activity, customer_history, dimensions, facts, pipeline, product_demand, replay, reports
 from starload.session import scratch_folder
 from starload.sources import ErpSource
 from starload.sources.slices import read_in_slices
@@ -229,6 +229,30 @@ def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return reports.products_bought_together(_fact(_src(spark, folder)))
 
 
+# -- reports over the stored facts, which they read more than once -----------
+def customer_buying_spells(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_activity.buying_spells(fact_order(spark, folder))
+
+
+def active_customers_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Answered from stored daily summaries, not from the sales themselves."""
+    wh = _new_warehouse(spark)
+    customer_activity.add_daily_customers(wh, _fact(_src(spark, folder)), "load")
+    return customer_activity.active_customers(wh.read(customer_activity.DAILY))
+
+
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return product_demand.demand_forecast(fact_sales_item(spark, folder))
+
+
+def suspect_quantities(spark: SparkSession, folder: str) -> DataFrame:
+    return product_demand.suspect_quantities(fact_sales_item(spark, folder))
+
+
+def returns_matched_to_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return product_demand.match_returns(fact_sales_item(spark, folder))
+
+
 # -- audits ----------------------------------------------------------------
 def audit_orphan_items(spark: SparkSession, folder: str) -> DataFrame:
     return audits.audit_orphan_items(_src(spark, folder))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starload.operators.checks import assert_valid
 from starload.operators.merge import INSERT, UPDATE, new_rows, replace_by_key, upsert
-from starload.plans import customer_history, dimensions, facts
+from starload.plans import customer_activity, customer_history, dimensions, facts
 from starload.plans.dimensions import Built, Dimensions
 from starload.plans.warehouse import Warehouse
 from starload.rules import DEFAULT_RULES, LoadRules
@@ -38,7 +38,10 @@ RUN_LOG_SCHEMA = struct(
 METRICS_SCHEMA = "table_name string, inserted bigint, updated bigint"
 PURGED = "purged_sales_item"
 PURGED_SCHEMA = struct(f"{FACT_COLUMNS}, run_id string")
-EXTRA_TABLES = {"quarantine": QUARANTINE_SCHEMA, "etl_run_log": RUN_LOG_SCHEMA, PURGED: PURGED_SCHEMA}
+EXTRA_TABLES = {
+    "quarantine": QUARANTINE_SCHEMA, "etl_run_log": RUN_LOG_SCHEMA, PURGED: PURGED_SCHEMA,
+    customer_activity.DAILY: customer_activity.DAILY_SCHEMA,
+}
 
 # Attributes compared by the upsert of each dimension (all non-key columns).
 COMPARED: dict[str, list[str]] = {
