@@ -27,7 +27,8 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
         return docs.where(language_id.has_letter(docs["text"]))
 
     def told(used: DataFrame) -> DataFrame:
-        found = language_id.identify(used, model).where("lang_pred != 'und'")
+        # Texts without a letter are those that would come out as "und"; a filter on that would read every text twice.
+        found = language_id.identify(used.where(language_id.has_letter(used["text"])), model)
         return found.withColumn("lang", F.coalesce("lang", "lang_pred"))
 
     return apart(docs, ["text", "lang"], told, keep=False)
