@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions import active_flag
-from starload.plans import audits, customer_activity, customer_history, dimensions, facts, pipeline, product_demand, replay, reports
+from starload.plans import audits, customer_activity, customer_history, dimensions, facts, monthly_totals, pipeline, product_demand, replay, reports
 from starload.session import scratch_folder
 from starload.sources import ErpSource
 from starload.sources.slices import read_in_slices
@@ -342,6 +342,34 @@ def stale_reasons(spark: SparkSession, folder: str) -> DataFrame:
     return replay.stale_reasons(src, _keys(src), EARLIER_LOAD_AT)
 
 
+def monthly_sales_restated(spark: SparkSession, folder: str) -> DataFrame:
+    """How the months reported at the earlier load changed until today."""
+    src, wh = _src(spark, folder), _new_warehouse(spark)
+    then = src.with_table("erp_order", monthly_totals.orders_as_of(src.erp_order, src.erp_order_log, EARLIER_LOAD_AT)).with_table(
+        "erp_return", src.erp_return.where(F.col("registered_at") < F.lit(EARLIER_LOAD_AT)))
+    pipeline.restate_fact(wh, facts.fact_sales_item(then, _keys(src)).rows, "earlier")
+    pipeline.restate_fact(wh, _fact(src), "today")
+    return monthly_totals.restated(wh.read(monthly_totals.TOTALS), since="today")
+
+
+def load_with_placeholder_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads all sales against the stored customers ``dw_customer_prior``, then
+    today's customer records; tells which rows were or are placeholders."""
+    src, wh = _src(spark, folder), _new_warehouse(spark)
+    wh.write_version("dim_customer", src.dw_customer_prior, "prior")
+    runs = [pipeline.load_with_placeholders(wh, src, "sales", _keys(src))]
+    customers = _customers(src)
+    runs.append(pipeline.load_dimension(wh, "dim_customer", customers, "customers"))
+    pipeline.write_run_log(wh, runs, "placeholders")
+    lines = wh.read("fact_sales_item").groupBy("customer_id").agg(F.count("*").alias("n_lines"))
+    was_empty = wh.read(pipeline.PLACEHOLDERS).withColumn("was_empty", F.lit(True))
+    arrived = customers.rows.select("customer_id", F.lit(True).alias("arrived"))
+    state = F.when(F.col("was_empty").isNull(), "known").when(F.col("arrived"), "completed").otherwise("placeholder")
+    joined = wh.read("dim_customer").join(was_empty, "customer_id", "left").join(arrived, "customer_id", "left").join(lines, "customer_id", "left")
+    return joined.select(
+        "customer_id", "legal_name", "trade_name", "activity_id", "is_active", state.alias("state"), F.coalesce("n_lines", F.lit(0)).alias("n_lines"))
+
+
 # -- whole warehouse runs --------------------------------------------------
 def _new_warehouse(spark: SparkSession):
     return pipeline.open_warehouse(spark, scratch_folder(spark, "warehouse"))

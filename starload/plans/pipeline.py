@@ -14,7 +14,7 @@ run skips the keys they hold and completes the fact.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starload.operators.checks import assert_valid
 from starload.operators.merge import INSERT, UPDATE, new_rows, replace_by_key, upsert
-from starload.plans import customer_activity, customer_history, dimensions, facts
+from starload.plans import customer_activity, customer_history, dimensions, facts, monthly_totals
 from starload.plans.dimensions import Built, Dimensions
 from starload.plans.warehouse import Warehouse
 from starload.rules import DEFAULT_RULES, LoadRules
@@ -36,11 +36,13 @@ RUN_LOG_SCHEMA = struct(
     "status string, started_at timestamp, finished_at timestamp"
 )
 METRICS_SCHEMA = "table_name string, inserted bigint, updated bigint"
+PLACEHOLDERS = "placeholder_customers"
 PURGED = "purged_sales_item"
 PURGED_SCHEMA = struct(f"{FACT_COLUMNS}, run_id string")
 EXTRA_TABLES = {
     "quarantine": QUARANTINE_SCHEMA, "etl_run_log": RUN_LOG_SCHEMA, PURGED: PURGED_SCHEMA,
-    customer_activity.DAILY: customer_activity.DAILY_SCHEMA,
+    PLACEHOLDERS: struct("customer_id bigint"), customer_activity.DAILY: customer_activity.DAILY_SCHEMA,
+    monthly_totals.TOTALS: monthly_totals.TOTALS_SCHEMA,
 }
 
 # Attributes compared by the upsert of each dimension (all non-key columns).
@@ -317,6 +319,45 @@ def replace_fact_rows(wh: Warehouse, batch: DataFrame, run_id: str) -> dict[str,
     return {a: int(actions.get.get(a) or 0) for a in ("replaced", "added")}
 
 
+def restate_fact(wh: Warehouse, fresh: DataFrame, run_id: str) -> None:
+    """Makes the stored fact equal to ``fresh`` and carries the difference into the monthly totals.
+
+    Only issue years with a difference are written anew. The difference is
+    stored with the totals first; a run stopped in between is completed by
+    calling it again with the same ``run_id``.
+    """
+    checkpoint_folder(wh.spark)
+    fresh = fresh.checkpoint()
+    changes = monthly_totals.changed_rows(wh.read("fact_sales_item"), fresh).checkpoint()
+    if not wh.committed(monthly_totals.TOTALS, run_id):
+        wh.append_batch(monthly_totals.TOTALS, monthly_totals.summed(changes, run_id), run_id)
+    years = _issue_years(changes)
+    if years:
+        wh.replace_years("fact_sales_item", fresh.where(F.year("issue_date").isin(years)), run_id, years)
+
+
+def load_with_placeholders(wh: Warehouse, src: ErpSource, run_id: str, dims: Dimensions, rules: LoadRules = DEFAULT_RULES) -> TableRun:
+    """Item-fact load that doesn't wait for customer records.
+
+    Only lines without a customer id are set aside for their customer. Customers
+    that the stored dimension lacks get an empty row there, and are listed in a
+    table of their own.
+    """
+    checkpoint_folder(wh.spark)
+    known = wh.read("dim_customer")
+    ordered = src.erp_order.select("customer_id").where("customer_id IS NOT NULL")
+    everyone = known.select("customer_id").union(ordered).distinct().checkpoint()
+    run = load_fact(wh, src, run_id, rules, dims=replace(dims, customer=everyone))
+    missing = wh.read("fact_sales_item").select("customer_id").distinct().join(known, "customer_id", "left_anti")
+    empty = missing.select(
+        "customer_id", F.lit("").alias("legal_name"), F.lit("").alias("trade_name"), F.lit(None).cast("bigint").alias("activity_id"),
+        F.lit(True).alias("is_active"),
+    ).checkpoint()
+    wh.append_batch(PLACEHOLDERS, new_rows(empty.select("customer_id"), wh.read(PLACEHOLDERS), ["customer_id"]), run_id)
+    wh.append_batch("dim_customer", empty, run_id)
+    return run
+
+
 def purge_fact(wh: Warehouse, src: ErpSource, run_id: str, rules: LoadRules = DEFAULT_RULES) -> int:
     """Removes stored fact rows whose item key today's sources no longer load,
     such as those of cancelled orders; returns how many went.

@@ -1,15 +1,17 @@
 """Forecasts, returns matched to sales and active customers, against plain Python."""
 
 from collections import defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import accumulate
 from random import Random
 
+import oracle
 import pytest
+from helpers import shop
 from oracle import normalise
 
-from starload.plans import customer_activity, jobs, pipeline, product_demand
+from starload.plans import customer_activity, dimensions, jobs, pipeline, product_demand, statements
 from starload.schema import WAREHOUSE
 from starload.session import scratch_folder
 
@@ -106,3 +108,61 @@ def test_sample_tables(spark, sample_folder):
 def test_empty_facts(made_up):
     none = made_up.limit(0)
     assert product_demand.match_returns(none).count() == product_demand.demand_forecast(none).count() == 0
+
+
+def test_restated_months_follow_the_fact(spark, sample_folder):
+    con = oracle.connect(sample_folder)
+    fact = statements.standalone("fact_sales_item")
+    now = [tuple(r) for r in con.execute(fact).fetchall()]
+    moment = "TIMESTAMPTZ '2026-01-01 00:00:00+00'"
+    con.execute(f"""CREATE TABLE past AS
+        WITH events AS (SELECT branch_id, series, order_no, status, changed_at FROM erp_order
+                        UNION SELECT branch_id, series, order_no, status, changed_at FROM erp_order_log),
+        ranked AS (SELECT *, row_number() OVER (PARTITION BY branch_id, series, order_no ORDER BY changed_at DESC, status DESC NULLS LAST) AS n
+                   FROM events WHERE changed_at < {moment})
+        SELECT o.* REPLACE (r.status AS status) FROM erp_order o JOIN ranked r
+          ON n = 1 AND o.branch_id = r.branch_id AND o.order_no = r.order_no AND o.series IS NOT DISTINCT FROM r.series""")
+    con.execute(f"CREATE TABLE returned AS SELECT * FROM erp_return WHERE registered_at < {moment}")
+    con.execute("CREATE OR REPLACE VIEW erp_order AS SELECT * FROM past")
+    con.execute("CREATE OR REPLACE VIEW erp_return AS SELECT * FROM returned")
+    then = [tuple(r) for r in con.execute(fact).fetchall()]
+    names = [c[0] for c in con.description]
+    month, branch, nature, price = (names.index(c) for c in ("issue_date", "branch_id", "nature", "sale_price"))
+    want = defaultdict(lambda: [0.0, 0.0, 0, 0])
+    for rows, others, revenue, changed in ((then, set(now), 0, 3), (now, set(then), 1, 2)):
+        for r in rows:
+            entry = want[r[month].replace(day=1), r[branch], "return" if r[nature] in RETURNS else "sale"]
+            entry[revenue] += r[price]
+            entry[changed] += r not in others
+    assert then and any(e[3] for e in want.values())
+    got = jobs.monthly_sales_restated(spark, sample_folder).collect()
+    assert normalise(map(tuple, got)) == normalise((*k, *v) for k, v in want.items())
+
+
+def test_sales_wait_for_no_customer(spark):
+    # Invented orders of a stored customer, of two unknown ones, and of none; one of the unknown arrives later, one is too long to load.
+    day, at = date(2025, 3, 1), datetime(2025, 3, 2, tzinfo=timezone.utc)
+    orders = [(1, "1", n, customer, 1, "VE", 6, day, day, 1.0, 1.0, 0.0, at) for n, customer in enumerate([1, 2, 2, 3, None])]
+    lines = [(1, "1", n, 10, 1, 1.0, 1.0, 1.0, 0.0) for n in range(5)]
+    people = [(1, "Um", None, None, 1), (2, "Dois", None, None, 0), (3, "x" * 201, None, None, 1), (4, "Quatro", None, None, 1)]
+    src = shop(spark, erp_order=orders, erp_order_item=lines, erp_person=people)
+    wh = pipeline.open_warehouse(spark, scratch_folder(spark, "test"))
+    wh.write_version("dim_customer", spark.createDataFrame([(1, "Old", "", None, True)], WAREHOUSE["dim_customer"].schema), "prior")
+    keys = dimensions.stored_keys(src, scratch_folder(spark, "keys"))
+    run = pipeline.load_with_placeholders(wh, src, "sales", keys)
+    assert (run.inserted, run.quarantined) == (4, 1)
+    assert {tuple(r) for r in wh.read("dim_customer").collect()} == {(1, "Old", "", None, True), (2, "", "", None, True), (3, "", "", None, True)}
+    customers = dimensions.dim_customer(src, dimensions.known_activities(src))
+    loaded = pipeline.load_dimension(wh, "dim_customer", customers, "customers")
+    assert (loaded.inserted, loaded.updated) == (1, 2)
+    again = pipeline.load_with_placeholders(wh, src, "more", keys), pipeline.load_dimension(wh, "dim_customer", customers, "more")
+    assert all(r.inserted == r.updated == 0 for r in again)
+    names = {r.customer_id: r.legal_name for r in wh.read("dim_customer").collect()}
+    assert names == {1: "Um", 2: "Dois", 3: "", 4: "Quatro"} and {r[0] for r in wh.read(pipeline.PLACEHOLDERS).collect()} == {2, 3}
+
+
+def test_placeholders_of_the_sample_tables(spark, sample_folder):
+    rows = jobs.load_with_placeholder_customers(spark, sample_folder).collect()
+    assert len({r.customer_id for r in rows}) == len(rows) and {r.state for r in rows} >= {"known", "completed"}
+    assert sum(r.n_lines for r in rows) >= jobs.fact_sales_item(spark, sample_folder).count()
+    assert all(not r.legal_name and r.n_lines for r in rows if r.state == "placeholder")
