@@ -11,6 +11,11 @@ TEXTS = [
 ]
 
 
+@pytest.fixture(scope="session")
+def odd_texts():
+    return TEXTS
+
+
 @pytest.fixture(scope="session")
 def odd_docs(spark):
     rows = [(i, t, "en", f"s{i % 3}" if i % 5 else None, i, "kept") for i, t in enumerate(TEXTS)]
