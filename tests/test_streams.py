@@ -2,7 +2,8 @@
 batching and restarts."""
 
 import tempfile
-from datetime import date, datetime, timezone
+from itertools import groupby
+from datetime import date, datetime, timedelta, timezone
 
 from oracle import normalise
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from starload.plans import dimensions, facts, pipeline
 from starload.schema import SOURCE_SCHEMAS
 from starload.sources import ErpSource
-from starload.streaming import fact_stream, header_stream, returns_daily
+from starload.streaming import fact_stream, header_stream, returns_daily, stuck_orders
 
 
 def _rows(df):
@@ -81,3 +82,28 @@ def test_daily_returns_count_distinct_rows(spark, sample_folder):
         items = g[["branch_id", "series", "order_no", "product_id"]].astype(str).drop_duplicates()
         expected[day] = (len(g), len(items), int(g["reason_id"].isna().sum()))
     assert got == expected
+
+
+def test_stuck_orders_whatever_the_arrival_order(spark, sample_folder):
+    src = ErpSource(spark, sample_folder)
+    wh = stuck_orders.open_sink(spark, tempfile.mkdtemp(prefix="wh-"))
+    # Invented changes: exactly 30 days apart, a second more, and two at one time.
+    start = datetime(2025, 1, 1, tzinfo=timezone.utc)
+    made_up = [(1, None, 1, 1, start), (1, None, 1, 3, start + timedelta(days=30)), (1, None, 1, None, start + timedelta(days=60, seconds=1)),
+               (1, None, 1, 5, start + timedelta(days=60, seconds=1)), (1, None, 1, 6, start + timedelta(days=200))]
+    log = src.erp_order_log.unionByName(spark.createDataFrame(made_up, stuck_orders.SCHEMA))
+    present = src.erp_order.select(*stuck_orders.SCHEMA.names)
+    for table in (log, present):
+        _land_in_waves(spark, table, 2, lambda landing, ckpt: stuck_orders.load(spark, landing, wh, ckpt, files_per_batch=2))
+
+    def in_sequence(r):
+        return [(v is not None, v if v is not None else 0) for v in (*r[:3], r[4], r[3])]
+
+    changes = sorted({tuple(r) for r in log.union(present).collect()}, key=in_sequence)
+    latest, month, want = max(r[4] for r in changes), timedelta(days=30), []
+    for order, own in groupby(changes, lambda r: r[:3]):
+        own = list(own)
+        for now, then in zip(own, [*own[1:], None]):
+            if now[3] != 6 and (then is None or then[4] > now[4] + month) and now[4] + month <= latest:
+                want.append((*order, now[3], now[4], now[4] + month, then and then[4]))
+    assert len(want) > 10 and normalise(map(tuple, stuck_orders.stuck_orders(wh).collect())) == normalise(want)
