@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from starload.llm.columns import apart, free_name, without, WORD
+from starload.llm.columns import WORD, apart, free_name, without
 
 Schedule = Sequence[float]
 
@@ -89,8 +89,8 @@ def plan_mix(
     the source, or half a document, of the target. A null or empty text has size
     0; a null source is a source of its own; an empty table gives an empty
     result. One row for each source is broadcast, so there may be up to some
-    hundred thousand sources. The same rows always give the same mix. Added columns replace input
-    columns of the same names.
+    hundred thousand sources. The same rows always give the same mix. Added
+    columns replace input columns of the same names.
     """
     return apart(docs, [text, doc_id, source], lambda used: _plan_mix(used, schedules, budget, most, text, doc_id, source))
 
