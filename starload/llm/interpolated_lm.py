@@ -9,8 +9,7 @@ is deleted.
 Counts of all pairs of words outgrow any broadcast, and a row for each pair
 outgrows the disks. So texts are encoded once, in blocks of a few million
 tokens. A block asks for the counts of its distinct n-grams with sorted 64-bit
-hashes, packed by range of hash; each range adds up what all blocks sent and
-answers in the same order.
+hashes (see :mod:`starload.llm.tallies`).
 """
 
 from __future__ import annotations
@@ -22,11 +21,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.columns import word_blocks
+from starload.llm.tallies import ASKED, ask, levels, pack, sum_over_blocks, unpack
 
 #: The token at the end of each text; it also stands before the first word.
 END = b"\n"
@@ -37,17 +36,6 @@ _STEP = 1 / 8
 _BLOCK = "block string, ids array<string>, folds array<int>, sizes array<long>, tokens binary, words binary"
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Compressed by byte position, which suits small and sorted numbers."""
-    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes(), 1)
-
-
-def _unpack(data: bytes, kind: type) -> np.ndarray:
-    flat = np.frombuffer(zstandard.decompress(data), np.uint8)
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(flat.reshape(size, -1).T).view(kind).ravel()
-
-
 def encode(batches: Iterator[pd.DataFrame], block_tokens: int) -> Iterator[pd.DataFrame]:
     """Blocks of texts as numbers into the block's own list of word hashes."""
     index: dict[bytes, int] = defaultdict(lambda: len(index))
@@ -57,7 +45,7 @@ def encode(batches: Iterator[pd.DataFrame], block_tokens: int) -> Iterator[pd.Da
         words = np.fromiter(map(xxhash.xxh64_intdigest, index), np.uint64, len(index))
         return pd.DataFrame([{
             "block": uuid.uuid4().hex, "ids": ids, "folds": folds, "sizes": sizes,
-            "tokens": _pack(np.concatenate(tokens)), "words": words.tobytes(),
+            "tokens": pack(np.concatenate(tokens)), "words": words.tobytes(),
         }])
 
     for batch in batches:
@@ -82,7 +70,7 @@ class _Block:
 
     def __init__(self, row) -> None:
         words = np.frombuffer(row.words, np.uint64)
-        tokens = _unpack(row.tokens, np.uint32)
+        tokens = unpack(row.tokens, np.uint32)
         self.ids, self.sizes = row.ids, np.asarray(row.sizes, np.int64)
         self.starts = np.r_[0, np.cumsum(self.sizes)[:-1]]
         self.doc_folds = np.asarray(row.folds, np.int64)
@@ -106,34 +94,17 @@ class _Block:
         return self.word if order == 1 else self.pair
 
 
-def ask(batches: Iterator[pd.DataFrame], ranges: int) -> Iterator[pd.DataFrame]:
-    """The block's own counts of its distinct n-grams, by range of hash."""
+def ask_counts(batches: Iterator[pd.DataFrame], bits: int) -> Iterator[pd.DataFrame]:
+    """The block's own counts of its distinct n-grams: all seen ones, and those in the deleted part."""
     for batch in batches:
         for row in batch.itertuples(index=False):
             block = _Block(row)
             for order, keys in block.keys.items():
                 of, n = block.of(order), len(keys)
-                seen = np.bincount(of[block.folds >= 0], minlength=n).astype(np.uint32)
-                deleted = np.bincount(of[block.folds == 0], minlength=n).astype(np.uint32)
-                part = ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
-                cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True])
-                yield pd.DataFrame([{
-                    "gram": order, "part": int(part[a]), "block": row.block, "seen": _pack(seen[a:b]), "deleted": _pack(deleted[a:b]),
-                    "keys": _pack(np.r_[keys[a], np.diff(keys[a:b])]),
-                } for a, b in zip(cuts, cuts[1:])])
-
-
-def answer(asked: pd.DataFrame) -> pd.DataFrame:
-    """The counts over all blocks, for each block's n-grams of one range."""
-    keys = [np.cumsum(_unpack(k, np.uint64), dtype=np.uint64) for k in asked["keys"]]
-    _, same = np.unique(np.concatenate(keys), return_inverse=True)
-    cuts = np.cumsum([len(k) for k in keys])[:-1]
-    totals = {c: np.bincount(same, np.concatenate([_unpack(x, np.uint32) for x in asked[c]])).astype(np.uint64) for c in ("seen", "deleted")}
-    back = {c: [_pack(x) for x in np.split(t[same], cuts)] for c, t in totals.items()}
-    return pd.DataFrame({
-        "gram": asked["gram"], "part": asked["part"], "block": asked["block"], **back,
-        "distinct": [int((totals["seen"] > 0).sum())] * len(asked),
-    })
+                counts = np.empty((2, n), np.uint64)
+                counts[0] = np.bincount(of[block.folds >= 0], minlength=n)
+                counts[1] = np.bincount(of[block.folds == 0], minlength=n)
+                yield ask(order, row.block, keys, counts, bits)
 
 
 def _probabilities(pair: np.ndarray, before: np.ndarray, word: np.ndarray, tokens: float, distinct: int) -> np.ndarray:
@@ -147,11 +118,12 @@ def _frequency(before: np.ndarray) -> np.ndarray:
     return np.frexp(before)[1]
 
 
-def _counts(row, *kinds: str) -> dict[tuple[int, str], np.ndarray]:
-    replies = sorted(row.replies, key=lambda r: (r["gram"], r["part"]))
+def _counts(row, kinds: int) -> dict[int, np.ndarray]:
+    """By n-gram length, how often the block's n-grams are seen and, with two ``kinds``, how often in the deleted part."""
+    replies = sorted(row.replies, key=lambda r: r["part"])
     return {
-        (gram, kind): np.concatenate([_unpack(r[kind], np.uint64) for r in replies if r["gram"] == gram]).astype(np.float64)
-        for gram in (1, 2) for kind in kinds
+        n: np.concatenate([unpack(r["counts"], np.uint64).reshape(2, -1)[:kinds].astype(np.float64) for r in replies if r["kind"] == n], axis=1)
+        for n in (1, 2)
     }
 
 
@@ -160,8 +132,8 @@ def deleted_events(batches: Iterator[pd.DataFrame], tokens: int, distinct: int)
     for batch in batches:
         for row in batch.itertuples(index=False):
             block = _Block(row)
-            counts, at = _counts(row, "seen", "deleted"), np.flatnonzero(block.folds == 0)
-            left = {g: counts[g, "seen"] - counts[g, "deleted"] for g in (1, 2)}
+            at = np.flatnonzero(block.folds == 0)
+            left = {n: seen - deleted for n, (seen, deleted) in _counts(row, 2).items()}
             before = left[1][block.before[at]]
             p = _probabilities(left[2][block.pair[at]], before, left[1][block.word[at]], tokens, distinct)
             with np.errstate(divide="ignore"):
@@ -176,9 +148,11 @@ def learn_weights(events: np.ndarray, rounds: int = 60) -> np.ndarray:
     ``events`` has columns frequency bucket, ratio of the first and the second
     estimate to the floor (in steps of log2), and number. A bucket also counts
     ten events shared out by the weights over all buckets, so a rare one stays
-    near them, and the floor never loses its last weight.
+    near them, and the floor never loses its last weight. After a context never
+    seen (bucket 0), the first estimate is 0 and has no weight.
     """
     weights = np.tile([0.3, 0.4, 0.3], (65, 1))
+    weights[0] = [0, 0.5, 0.5]
     if not len(events):
         return weights
     frequency, n = events[:, 0].astype(int), events[:, 3]
@@ -190,6 +164,7 @@ def learn_weights(events: np.ndarray, rounds: int = 60) -> np.ndarray:
         np.add.at(sums, frequency, share)
         overall = (sums.sum(0) + 1e-3) / (sums.sum() + 3e-3)
         sums += 10 * overall
+        sums[0, 0] = 0
         weights = sums / sums.sum(1, keepdims=True)
     return weights
 
@@ -198,9 +173,9 @@ def score_blocks(batches: Iterator[pd.DataFrame], weights: np.ndarray, tokens: i
     for batch in batches:
         for row in batch.itertuples(index=False):
             block = _Block(row)
-            counts = _counts(row, "seen")
-            word, before = counts[1, "seen"][block.word], counts[1, "seen"][block.before]
-            p = _probabilities(counts[2, "seen"][block.pair], before, word, tokens, distinct)
+            (words,), (pairs,) = _counts(row, 1).values()
+            word, before = words[block.word], words[block.before]
+            p = _probabilities(pairs[block.pair], before, word, tokens, distinct)
             bucket = _frequency(before)
             mixed = sum(weights[bucket, k] * p[k] for k in range(3))
             total = lambda x: np.add.reduceat(x, block.starts)
@@ -210,7 +185,10 @@ def score_blocks(batches: Iterator[pd.DataFrame], weights: np.ndarray, tokens: i
             })
 
 
-def score_texts(docs: DataFrame, scratch: str, doc_id: str = "doc_id", text: str = "text", fold: str = "fold", block_tokens: int = 1 << 21) -> DataFrame:
+def score_texts(
+    docs: DataFrame, scratch: str, doc_id: str = "doc_id", text: str = "text", fold: str = "fold", block_tokens: int = 1 << 21,
+    range_bits: int = 12,
+) -> DataFrame:
     """The log10 probability of every text under a model of the texts with ``fold`` 0 or more.
 
     Returns, for each row, the id, ``fold``, ``n_tokens`` (words and one end),
@@ -219,7 +197,8 @@ def score_texts(docs: DataFrame, scratch: str, doc_id: str = "doc_id", text: str
     is the part deleted to learn the weights; texts with a negative or null fold
     teach nothing. Words are lower-cased (A-Z). A null text is empty and has
     only its end. N-grams are told apart by 64-bit hashes. An empty table gives
-    an empty result. ``scratch`` is a new folder on shared storage.
+    an empty result. A block sends its n-grams to at most 2 to the power of
+    ``range_bits`` ranges at a time. ``scratch`` is a new folder on shared storage.
     """
     spark = docs.sparkSession
     rows = docs.select(docs[doc_id].cast("string").alias("id"), docs[text].alias("text"), F.coalesce(docs[fold], F.lit(-1)).cast("int").alias("fold"))
@@ -228,15 +207,13 @@ def score_texts(docs: DataFrame, scratch: str, doc_id: str = "doc_id", text: str
     sizes = blocks.select(F.explode(F.arrays_zip("folds", "sizes")).alias("d")).groupBy(F.greatest(F.least("d.folds", F.lit(1)), F.lit(-1)).alias("fold"))
     tokens = dict(map(tuple, sizes.agg(F.sum("d.sizes")).collect()))
     trained, deleted = tokens.get(0, 0) + tokens.get(1, 0), tokens.get(0, 0)
-    ranges = 1 + sum(tokens.values()) // (block_tokens // 2)
+    cuts = levels(1 + sum(tokens.values()) // (block_tokens // 2), range_bits)
 
-    asked = blocks.mapInPandas(lambda b: ask(b, ranges), "gram int, part int, block string, keys binary, seen binary, deleted binary")
-    reply = "gram int, part int, block string, seen binary, deleted binary, distinct long"
-    asked.groupBy("gram", "part").applyInPandas(answer, reply).write.parquet(f"{scratch}/replies")
-    replies = spark.read.schema(reply).parquet(f"{scratch}/replies")
-    distinct = replies.where("gram = 1").groupBy("part").agg(F.max("distinct").alias("n")).agg(F.sum("n")).first()[0] or 0
+    asked = blocks.mapInPandas(lambda b: ask_counts(b, cuts[0]), ASKED)
+    replies, answers = sum_over_blocks(asked, f"{scratch}/counts", cuts, blocks.count(), np.uint64)
+    distinct = answers.where("kind = 1").groupBy("part").agg(F.max("distinct").alias("n")).agg(F.sum("n")).first()[0] or 0
 
-    by_block = replies.groupBy(F.col("block").alias("for_block")).agg(F.collect_list(F.struct("gram", "part", "seen", "deleted")).alias("replies"))
+    by_block = replies.groupBy(F.col("block").alias("for_block")).agg(F.collect_list(F.struct("kind", "part", "counts")).alias("replies"))
     answered = blocks.join(by_block, F.col("block") == F.col("for_block")).drop("for_block")
     events = (
         answered.mapInPandas(lambda b: deleted_events(b, trained - deleted, distinct), "frequency int, after int, overall int, n long")

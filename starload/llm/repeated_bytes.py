@@ -23,13 +23,14 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.llm.tallies import ASKED, ask, levels, sum_over_blocks, unpack
+
 #: A perfect difference set: each distance modulo the period is the distance of exactly one pair.
 PERIOD = 133
 COVER = (1, 10, 11, 13, 27, 31, 68, 75, 83, 110, 115, 121)
 #: Positions whose hashes are computed at a time.
 _SLICE = 1 << 20
 _BLOCK = "block string, ids array<string>, sizes array<long>, data binary"
-_ASKED = "part int, block string, keys binary, often binary"
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -113,46 +114,25 @@ def _near_sample(block: _Block, samples: np.ndarray, repeated: np.ndarray) -> np
     return np.cumsum(edge[:-1], dtype=np.int32) > 0
 
 
-def _ask(block: str, hashes: np.ndarray, ranges: int) -> pd.DataFrame:
-    """The distinct hashes of a block by bucket, and which it has more than once."""
+def _ask(block: str, hashes: np.ndarray, bits: int) -> pd.DataFrame:
+    """Asks how often the distinct hashes of a block stand anywhere; twice is as good as more."""
     keys, count = np.unique(hashes, return_counts=True)
-    part = ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
-    cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True]) if len(keys) else []
-    rows = []
-    for a, b in zip(cuts, cuts[1:]):
-        steps = np.r_[keys[a], np.diff(keys[a:b])].view(np.uint8).reshape(-1, 8)
-        rows.append((int(part[a]), block, zstandard.compress(np.ascontiguousarray(steps.T).tobytes(), 1), np.packbits(count[a:b] > 1).tobytes()))
-    return pd.DataFrame(rows, columns=["part", "block", "keys", "often"])
-
-
-def _answer(asked: pd.DataFrame) -> pd.DataFrame:
-    """Sorts one bucket; for each block's hashes in it, which stand anywhere else too."""
-    keys, often = [], []
-    for packed, bits in zip(asked["keys"], asked["often"]):
-        steps = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-        keys.append(np.cumsum(np.ascontiguousarray(steps.T).view(np.uint64).ravel(), dtype=np.uint64))
-        often.append(np.unpackbits(np.frombuffer(bits, np.uint8), count=len(keys[-1])).astype(bool))
-    every, repeated = np.concatenate(keys), np.concatenate(often)
-    order = np.argsort(every)
-    ranked = every[order]
-    same = ranked[1:] == ranked[:-1]
-    repeated[order[1:][same]] = True
-    repeated[order[:-1][same]] = True
-    # A string that one block has twice is repeated there already; its copies elsewhere are neighbours.
-    parts = np.split(repeated, np.cumsum([len(k) for k in keys])[:-1])
-    return pd.DataFrame({"part": asked["part"], "block": asked["block"], "n": [len(k) for k in keys], "repeated": [np.packbits(p).tobytes() for p in parts]})
+    return ask(0, block, keys, np.minimum(count, 2).astype(np.uint8)[None], bits)
 
 
 def _repeated(replies: list, hashes: np.ndarray) -> np.ndarray:
-    """Which of a block's hashes the answers call repeated."""
+    """Which of a block's hashes stand more than once."""
     if not len(hashes):
         return np.zeros(0, bool)
-    bits = [np.unpackbits(np.frombuffer(r["repeated"], np.uint8), count=r["n"]) for r in sorted(replies, key=lambda r: r["part"])]
+    often = np.concatenate([unpack(r["counts"], np.uint8) for r in sorted(replies, key=lambda r: r["part"])]) > 1
     _, place = np.unique(hashes, return_inverse=True)
-    return np.concatenate(bits)[place].astype(bool)
+    return often[place]
 
 
-def remove_repeats(docs: DataFrame, scratch: str, doc_id: str = "doc_id", text: str = "text", length: int = 200, block_bytes: int = 1 << 23) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, scratch: str, doc_id: str = "doc_id", text: str = "text", length: int = 200, block_bytes: int = 1 << 23,
+    range_bits: int = 12,
+) -> DataFrame:
     """Removes each byte covered by a ``length``-byte string that also starts anywhere else.
 
     Returns, for each row, the id, ``n_bytes`` (of the UTF-8 text), ``n_removed``,
@@ -161,28 +141,28 @@ def remove_repeats(docs: DataFrame, scratch: str, doc_id: str = "doc_id", text:
     go, also within one text and where they overlap. Strings are judged on the
     input and never cross texts. A null text is empty, shorter texts stay as they
     are, repeated rows are copies of each other, and an empty table gives an empty
-    result. ``length`` must exceed the period of the cover. ``scratch`` is a new
+    result. ``length`` must exceed the period of the cover. A block sends its hashes
+    to at most 2 to the power of ``range_bits`` ranges at a time. ``scratch`` is a new
     folder on shared storage, where texts are kept in blocks between the steps.
     """
     spark = docs.sparkSession
     rows = docs.select(docs[doc_id].cast("string").alias("id"), docs[text].alias("text"))
     rows.mapInPandas(lambda b: pack_blocks(b, block_bytes), _BLOCK).write.parquet(f"{scratch}/blocks")
     blocks = spark.read.schema(_BLOCK).parquet(f"{scratch}/blocks")
-    total = blocks.select(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
-    ranges = 1 + total // (2 * block_bytes)
+    held = F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)
+    number, total = blocks.select(F.count("*"), F.coalesce(F.sum(held), F.lit(0))).first()
+    cuts = levels(1 + total // (2 * block_bytes), range_bits)
     head = length - PERIOD + 1  # what a string still has after its last possible sample
 
     def answers(asked: DataFrame, name: str) -> DataFrame:
-        reply = "part int, block string, n int, repeated binary"
-        asked.groupBy("part").applyInPandas(_answer, reply).write.parquet(f"{scratch}/{name}")
-        found = spark.read.schema(reply).parquet(f"{scratch}/{name}")
-        return found.groupBy(F.col("block").alias("for_block")).agg(F.collect_list(F.struct("part", "n", "repeated")).alias(name))
+        found, _ = sum_over_blocks(asked, f"{scratch}/{name}", cuts, number, np.uint8)
+        return found.groupBy(F.col("block").alias("for_block")).agg(F.collect_list(F.struct("part", "counts")).alias(name))
 
     def ask_samples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         windows = _Windows(head)
         for row in (r for b in batches for r in b.itertuples(index=False)):
             block = _Block(row)
-            yield _ask(row.block, block.hashes(windows, _sampled(block))[1], ranges)
+            yield _ask(row.block, block.hashes(windows, _sampled(block))[1], cuts[0])
 
     def candidates(row, block: _Block, heads: _Windows, windows: _Windows) -> tuple[np.ndarray, np.ndarray]:
         samples, hashes = block.hashes(heads, _sampled(block))
@@ -192,7 +172,7 @@ def remove_repeats(docs: DataFrame, scratch: str, doc_id: str = "doc_id", text:
     def ask_suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         heads, windows = _Windows(head), _Windows(length)
         for row in (r for b in batches for r in b.itertuples(index=False)):
-            yield _ask(row.block, candidates(row, _Block(row), heads, windows)[1], ranges)
+            yield _ask(row.block, candidates(row, _Block(row), heads, windows)[1], cuts[0])
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         heads, windows = _Windows(head), _Windows(length)
@@ -214,7 +194,7 @@ def remove_repeats(docs: DataFrame, scratch: str, doc_id: str = "doc_id", text:
                 "n_spans": spans[block.ends] - spans[block.starts], "kept": kept,
             })
 
-    sampled = blocks.join(answers(blocks.mapInPandas(ask_samples, _ASKED), "samples"), F.col("block") == F.col("for_block"), "left").drop("for_block")
-    judged = sampled.join(answers(sampled.mapInPandas(ask_suffixes, _ASKED), "suffixes"), F.col("block") == F.col("for_block"), "left").drop("for_block")
+    sampled = blocks.join(answers(blocks.mapInPandas(ask_samples, ASKED), "samples"), F.col("block") == F.col("for_block"), "left").drop("for_block")
+    judged = sampled.join(answers(sampled.mapInPandas(ask_suffixes, ASKED), "suffixes"), F.col("block") == F.col("for_block"), "left").drop("for_block")
     found = judged.mapInPandas(cut, "id string, n_bytes long, n_removed long, n_spans long, kept binary")
     return found.select(F.col("id").cast(docs.schema[doc_id].dataType).alias(doc_id), "n_bytes", "n_removed", "n_spans", "kept")

@@ -37,7 +37,10 @@ def test_scores_match_plain_counts_and_beat_single_tokens(spark, scratch):
 
 def test_small_blocks_change_nothing(spark, odd_docs, scratch):
     docs = odd_docs.selectExpr("doc_id", "text", "doc_id % 3 - 1 as fold")
-    one, many = (sorted((str(r.doc_id), r.n_tokens, round(r.score, 6)) for r in score_texts(docs, f"{scratch}-{b}", block_tokens=b).collect()) for b in (1 << 20, 4))
+    one, many = (
+        sorted((str(r.doc_id), r.n_tokens, round(r.score, 6)) for r in score_texts(docs, f"{scratch}-{b}", block_tokens=b, range_bits=6).collect())
+        for b in (1 << 20, 4)
+    )
     assert one == many and len(one) == odd_docs.count()
     assert score_texts(docs.limit(0), scratch + "-none").count() == 0
 

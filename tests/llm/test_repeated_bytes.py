@@ -33,8 +33,8 @@ def test_matches_plain_search(spark, odd_docs, scratch):
         texts.append("".join(parts))
     texts += texts[-3:]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
-    for size in (4000, 1 << 24):
-        got = sorted(remove_repeats(docs, f"{scratch}-{size}", block_bytes=size).collect())
+    for size, bits in ((4000, 12), (4000, 2), (1 << 24, 12)):
+        got = sorted(remove_repeats(docs, f"{scratch}-{size}-{bits}", block_bytes=size, range_bits=bits).collect())
         assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got] == list(expected(texts))
 
 
