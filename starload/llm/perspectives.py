@@ -73,7 +73,9 @@ def rotate_perspectives(
     Turns stand in order of their number; those with equal numbers in order of
     speaker and text, repeated rows included. A dialogue is cut into parts of
     ``turns_per_part`` turns, so one endless conversation is spread over many
-    rows; turns without a number form the last parts (-1, -2, ...). A null
+    rows; turns without a number form the last parts (-1, -2, ...). The
+    narrators' turns that open the first part, such as a system prompt, open all
+    others too; ``n_turns`` doesn't count these repeats. A null
     speaker takes part as ``unknown``, a null text is an empty turn, and a null
     conversation id is one conversation. A conversation of narrators only gives
     no row.
@@ -86,7 +88,14 @@ def rotate_perspectives(
     rows = F.array_sort(F.collect_list(F.struct("turn", "who", "text", "copies")))
     repeated = F.flatten(F.transform(rows, lambda t: F.array_repeat(t, t["copies"])))
     parts = _in_parts(plain, turns_per_part).groupBy("id", "part").agg(repeated.alias("turns"))
-    seen = parts.join(people, F.col("id").eqNullSafe(F.col("person_id")))
+
+    first_speaker = F.array_position(F.transform("turns", lambda t: ~t["who"].isin(list(narrators))), True).cast("int")
+    opening = F.slice("turns", F.lit(1), F.when(first_speaker > 0, first_speaker - 1).otherwise(F.size("turns")))
+    first = parts.where("part IN (0, -1)").groupBy(F.col("id").alias("opened_id")).agg(F.max(F.struct("part", opening.alias("turns"))).alias("first"))
+    opened = parts.join(first.where(F.size("first.turns") > 0), F.col("id").eqNullSafe(F.col("opened_id")), "left").withColumn("n_turns", F.size("turns"))
+    later = F.col("part") != F.col("first.part")
+    opened = opened.withColumn("turns", F.when(later, F.concat("first.turns", "turns")).otherwise(F.col("turns")))
+    seen = opened.join(people, F.col("id").eqNullSafe(F.col("person_id")))
 
     def piece(t: Column) -> Column:
         own = t["who"] == F.col("perspective")
@@ -112,7 +121,7 @@ def rotate_perspectives(
     )
     own = F.transform(F.filter(spans, lambda s: s["own"]), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
     return pieces.withColumn("ends", ends).select(
-        F.col("id").alias(conversation), "perspective", "part", F.size("turns").alias("n_turns"),
+        F.col("id").alias(conversation), "perspective", "part", "n_turns",
         F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["body"])), "").alias("dialogue"),
         own.alias("mask"),
     )

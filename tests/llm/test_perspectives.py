@@ -36,3 +36,17 @@ def test_no_part_holds_more_turns_than_allowed(spark):
     said = "".join(got[None, part].dialogue for part in (0, 1, 2, -1, -2))
     assert said == "".join(f"<|im_start|>assistant\n{text}<|im_end|>\n" for _, _, _, text in rows[:370])
     assert "first" in got[1, 0].dialogue and all(len(r.mask) == r.n_turns for r in got.values())
+
+
+def test_every_part_opens_with_the_system_prompt(spark):
+    # Invented turns: a long chat with a prompt and one later remark of the system, and a chat without a prompt.
+    rows = [(1, 0, "system", "Be kind"), *((1, i, "ab"[i % 2], f"t{i}") for i in range(1, 25)), (1, 25, "system", "Bye"), (1, None, "a", "late")]
+    rows += [(2, i, "a", f"u{i}") for i in range(15)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {(r.conv_id, r.perspective, r.part): r for r in rotate_perspectives(turns, turns_per_part=10).collect()}
+    assert {k[2]: r.n_turns for k, r in got.items() if k[:2] == (1, "a")} == {0: 10, 1: 10, 2: 6, -1: 1}
+    prompt = "<|im_start|>system\nBe kind<|im_end|>\n"
+    for (conversation, speaker, part), r in got.items():
+        assert r.dialogue.startswith(prompt) == (conversation == 1) and r.dialogue.count(prompt) == (conversation == 1)
+        own = [text for c, n, who, text in rows if c == conversation and who == speaker and (-1 if n is None else n // 10) == part]
+        assert [r.dialogue[s:e] for s, e in r.mask] == [f"{text}<|im_end|>\n" for text in own]
