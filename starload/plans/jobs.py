@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions import active_flag
-from starload.plans import audits, customer_activity, customer_history, dimensions, facts, monthly_totals, pipeline, product_demand, replay, reports
-from starload.session import scratch_folder
+from starload.plans import (
+    audits, customer_activity, customer_history, dimensions, erasure, facts, monthly_totals, pipeline, product_demand, replay, reports,
+)
+from starload.session import checkpoint_folder, scratch_folder
 from starload.sources import ErpSource
 from starload.sources.slices import read_in_slices
 
@@ -435,3 +437,17 @@ def dim_customer_refresh(spark: SparkSession, folder: str) -> DataFrame:
     pipeline.refresh_dimension(wh, "dim_customer", _customers(src).rows, "refresh")
     return wh.read("dim_customer")
 
+
+def erase_deleted_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads both customer tables without the names of customers that the ERP
+    has deleted; returns these customers' stored rows."""
+    checkpoint_folder(spark)
+    wh, src = _new_warehouse(spark), _src(spark, folder)
+    gone = erasure.deleted_customers(src).checkpoint()
+    wh.write_version("dim_customer", erasure.without_names(src.dw_customer_prior, gone), "prior")
+    runs = [
+        pipeline.load_dimension(wh, "dim_customer", _customers(src), "upsert"),
+        pipeline.load_customer_history(wh, src, dimensions.known_activities(src), "history", gone),
+    ]
+    pipeline.write_run_log(wh, runs, "erase")
+    return erasure.rows_of(wh, gone)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starload.operators.checks import assert_valid
 from starload.operators.merge import INSERT, UPDATE, new_rows, replace_by_key, upsert
-from starload.plans import customer_activity, customer_history, dimensions, facts, monthly_totals
+from starload.plans import customer_activity, customer_history, dimensions, erasure, facts, monthly_totals
 from starload.plans.dimensions import Built, Dimensions
 from starload.plans.warehouse import Warehouse
 from starload.rules import DEFAULT_RULES, LoadRules
@@ -384,10 +384,15 @@ def purged_rows(wh: Warehouse, run_id: str) -> DataFrame:
     return wh.read(PURGED).where(F.col("run_id") == run_id).drop("run_id")
 
 
-def load_customer_history(wh: Warehouse, src: ErpSource, activities: DataFrame, run_id: str) -> TableRun:
-    """Rebuilds the customer history from the log and replaces the stored one."""
+def load_customer_history(wh: Warehouse, src: ErpSource, activities: DataFrame, run_id: str, gone: DataFrame | None = None) -> TableRun:
+    """Rebuilds the customer history from the log and replaces the stored one.
+
+    Names of the customers in ``gone`` decide the versions but are never stored.
+    """
     run = TableRun("dim_customer_history", started_at=_now())
     built = customer_history.customer_history(src, activities)
+    if gone is not None:
+        built = Built(erasure.without_names(built.rows, gone), erasure.without_names(built.quarantine, gone))
     run.quarantined = record_quarantine(wh, run.table_name, built.quarantine, ["customer_id", "log_id"], run_id)
     rows = built.rows.checkpoint()
     assert_valid(rows, WAREHOUSE[run.table_name], {"activity_id": activities})
