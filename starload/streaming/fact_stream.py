@@ -17,6 +17,7 @@ from starload.plans.dimensions import Dimensions
 from starload.plans.warehouse import Warehouse
 from starload.rules import DEFAULT_RULES, LoadRules
 from starload.schema import FACT_COLUMNS, SOURCE_SCHEMAS, struct
+from starload.session import scratch_folder
 from starload.sources import ErpSource
 from starload.streaming import sinks
 
@@ -29,6 +30,24 @@ def open_sink(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(spark, root, {**pipeline.EXTRA_TABLES, SINK: SINK_SCHEMA, sinks.changes_table(SINK): SINK_SCHEMA})
 
 
+def needed_rows(src: ErpSource, dims: Dimensions, rules: LoadRules = DEFAULT_RULES) -> ErpSource:
+    """The source with only those headers and returns that can matter to a line.
+
+    They are stored once, so that micro-batches don't read both whole tables
+    again: the headers in scope, and the smallest valid reason of each returned item.
+    """
+    headers, returns = scratch_folder(src.spark, "stream-headers"), scratch_folder(src.spark, "stream-returns")
+    facts.scoped_headers(src.erp_order, rules).write.parquet(headers)
+    item = ["branch_id", "series", "order_no", "product_id"]
+    smallest = facts.valid_returns(src.erp_return, dims, rules).groupBy(*item).agg(F.min("reason_id").alias("reason_id"))
+    schema = SOURCE_SCHEMAS["erp_return"]
+    unused = {f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in smallest.columns}
+    smallest.withColumns(unused).select(*schema.names).write.parquet(returns)
+    read = src.spark.read
+    return src.with_table("erp_order", read.schema(SOURCE_SCHEMAS["erp_order"]).parquet(headers)).with_table(
+        "erp_return", read.schema(schema).parquet(returns))
+
+
 def best_rows(src: ErpSource, dims: Dimensions, lines: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
     """The row that each item key has after the lines of the stream so far."""
     loadable, _ = facts.loadable_lines(src, dims, rules, lines=lines)
@@ -52,6 +71,7 @@ def load(
     same ``checkpoint``: loadable lines first, then the lines to quarantine."""
     reader = spark.readStream.schema(SOURCE_SCHEMAS["erp_order_item"]).option("maxFilesPerTrigger", files_per_batch)
     lines = reader.parquet(landing_folder)
+    src = needed_rows(src, dims, rules)
     rows = best_rows(src, dims, lines, rules)
     sinks.start(
         rows, f"{checkpoint}/rows", lambda batch, run: sinks.append_once(wh, sinks.changes_table(SINK), batch, run)

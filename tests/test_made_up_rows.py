@@ -42,6 +42,20 @@ def test_measures_decide_between_equal_lines_in_order(spark):
         assert got == expected
 
 
+def test_stream_reads_only_needed_headers_and_returns(spark):
+    returned = [
+        (1, "1", 1, 10, 1, 2, TS), (1, "1", 1, 10, 2, 1, TS), (1, "1", 1, 10, 2, 0, TS),  # no reason 0 exists
+        (1, "1", 2, 10, 1, None, TS), (1, None, 2, 10, 1, 1, TS), (1, "1", 2, 10, 1, 2, TS),
+    ]
+    orders = [_order(1, "DEV"), _order(2, "DEV"), _order(3, "DEV"), _order(4), _order(5, status=1), _order(6, "BON")]
+    src = shop(spark, erp_order=orders, erp_order_item=[_item(n) for n in range(1, 7)], erp_return=returned)
+    dims = dimensions.fresh_dimensions(src)
+    needed = fact_stream.needed_rows(src, dims)
+    assert (needed.erp_order.count(), needed.erp_return.count()) == (4, 2)
+    rows = fact_stream.best_rows(needed, dims, src.erp_order_item).collect()
+    assert {r["order_no"]: r["reason_id"] for r in rows} == {1: 1, 2: 2, 3: 999999, 4: 999999}
+
+
 def test_every_stage_that_drops_lines(spark):
     orders = [
         _order(1), _order(1, status=1), _order(2, status=5), _order(2, status=None), _order(3, issued=date(2024, 12, 31)),
