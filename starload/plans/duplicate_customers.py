@@ -73,7 +73,8 @@ def duplicate_customers(records: DataFrame, scratch: str) -> DataFrame:
 
     # A name takes hundreds of times its size from here on, so few of them make a task.
     listed = remainders(names.repartition(names.count() // _NAMES_PER_TASK + 1))
-    met = listed.toDF("a", "rest").join(listed.toDF("b", "rest"), "rest").where("a < b").select("a", "b").distinct()
+    # Spark takes the lists to be as small as the names, and would broadcast them.
+    met = listed.toDF("a", "rest").join(listed.toDF("b", "rest").hint("merge"), "rest").where("a < b").select("a", "b").distinct()
     compared = met.join(names.toDF("name_a", "a"), "a").join(names.toDF("name_b", "b"), "b")
     alike = compared.where(F.levenshtein("name_a", "name_b", MOST_ERRORS) >= 0).select("a", "b")
 
