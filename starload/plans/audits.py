@@ -242,13 +242,24 @@ def item_keys(src: ErpSource, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
     return src.erp_order_item.select(*ITEM_PARTS, item_key(rules).alias("item_key"))
 
 
+#: Order lines that one task compares for collisions.
+_LINES_PER_TASK = 500_000
+
+
 def key_collisions(src: ErpSource, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
-    """Item keys produced by two or more distinct source tuples."""
-    complete = src.erp_order_item.where(
+    """Item keys produced by two or more distinct source tuples.
+
+    Nearly every line has a tuple of its own, so removing repeats before the
+    lines are dealt out would only hold whole files in memory. They are dealt
+    out by item key first, to a number of tasks that grows with the lines.
+    """
+    lines = src.erp_order_item
+    complete = lines.where(
         F.col("branch_id").isNotNull() & F.col("series").isNotNull()
         & F.col("order_no").isNotNull() & F.col("product_id").isNotNull()
     )
-    tuples = complete.select(*ITEM_PARTS).distinct().withColumn("item_key", item_key(rules))
+    keyed = complete.select(item_key(rules).alias("item_key"), *ITEM_PARTS)
+    tuples = keyed.repartition(lines.count() // _LINES_PER_TASK + 1, "item_key").distinct()
     return tuples.groupBy("item_key").agg(F.count(F.lit(1)).alias("n_sources")).where(F.col("n_sources") > 1)
 
 

@@ -103,6 +103,14 @@ def test_key_collisions_count_different_lines(spark):
     assert got == [("12001000000000100000000010", 2)]
 
 
+def test_key_collisions_deal_more_lines_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(audits, "_LINES_PER_TASK", 10)
+    items = [_item(n, branch=branch) for n in range(60) for branch in (12, 123)]
+    found = audits.key_collisions(source(spark, erp_order_item=items))
+    assert found.rdd.getNumPartitions() == 13
+    assert {r["n_sources"] for r in found.collect()} == {2} and found.count() == 60
+
+
 def test_foreign_keys_name_each_missing_value(spark):
     orders = [_order(1, customer=7), _order(2, customer=7), _order(3, customer=None), _order(4)]
     src = shop(spark, erp_order=orders, erp_order_item=[_item(1, product=None), _item(1, product=5)])
