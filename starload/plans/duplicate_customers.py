@@ -5,6 +5,9 @@ pairs of names would take the square of their number, so each name is listed
 under what is left of it when two characters are struck out. Names within two
 errors of each other share such a remainder, wherever the errors are, while a
 common first word such as "supermercado" alone brings no names together.
+Remainders that differ only in spaces or in the order of their vowels count as
+one, which leaves about a third of them. The names that they bring together are
+compared as written.
 """
 
 from __future__ import annotations
@@ -41,16 +44,26 @@ def comparable_name(name: Column) -> Column:
 def remainders(names: DataFrame) -> DataFrame:
     """``first`` with ``rest``, a hash of what is left of ``name`` when up to two characters are struck out.
 
+    Spaces and the order of vowels don't count. Other characters keep their
+    order, else ever more names that aren't alike would meet as names are added.
     Only the first and last characters of a long name are used, so that a name
-    has at most 861 rows. Names within two errors of each other share one.
+    has at most 861 rows, and usually about 130. Names within two errors of each
+    other share one.
     """
     name = F.col("name")
     ends = F.when(F.length(name) > 2 * _END, F.concat(F.left(name, F.lit(_END)), F.right(name, F.lit(_END)))).otherwise(name)
+    vowels = F.array_join(F.array_sort(F.split(F.regexp_replace(ends, "[^aeiou]+", ""), "")), "")
+    others = F.regexp_replace(ends, "[aeiou ]+", "")
     # Striking out the spaces put at the end leaves the name whole, or less one character.
-    text = names.select("first", F.concat(ends, F.lit(" " * MOST_ERRORS)).alias("text"))
-    last = F.length("text")
-    struck = text.select("*", F.explode(F.sequence(F.lit(1), last - 1)).alias("i")).select("*", F.explode(F.sequence(F.col("i") + 1, last)).alias("j"))
-    i, j = F.col("i"), F.col("j")
+    text = names.select("first", F.concat(vowels, others, F.lit(" " * MOST_ERRORS)).alias("text"))
+    last, i, j = F.length("text"), F.col("i"), F.col("j")
+
+    def differs(at: Column) -> Column:
+        return F.substring("text", at, F.lit(1)) != F.substring("text", at - 1, F.lit(1))
+
+    # Of equal characters side by side it doesn't matter which are struck out, so the first are.
+    struck = text.select("*", F.explode(F.sequence(F.lit(1), last - 1)).alias("i")).where((i == 1) | differs(i))
+    struck = struck.select("*", F.explode(F.sequence(i + 1, last)).alias("j")).where((j == i + 1) | differs(j))
     kept = F.concat(F.substring("text", 1, i - 1), F.substring("text", i + 1, j - i - 1), F.substring("text", j + 1, last))
     return struck.select("first", F.xxhash64(F.rtrim(kept)).alias("rest"))
 

@@ -10,7 +10,7 @@ from helpers import source
 
 from starload.operators.components import connected_components
 from starload.plans import dimensions, erasure, pipeline
-from starload.plans.duplicate_customers import comparable_name, duplicate_customers
+from starload.plans.duplicate_customers import comparable_name, duplicate_customers, remainders
 from starload.session import scratch_folder
 
 T0 = datetime(2025, 3, 1, 12, tzinfo=timezone.utc)
@@ -71,6 +71,13 @@ def test_no_records_and_comparable_names(spark):
     assert [r[0] for r in names.select(comparable_name(names["name"])).collect()] == ["agua cia nº 12", "", None]
 
 
+def test_usual_names_have_few_remainders(spark):
+    names = [("1", "mercado lica lhorota s a"), ("2", "distribuidora fati talatovi"), ("3", "padaria tera sali ltda"), ("4", "aaaaaaaaaa")]
+    listed = remainders(spark.createDataFrame(names, "first string, name string")).collect()
+    assert len(listed) < 150 * 3
+    assert sum(r["first"] == "4" for r in listed) == 3
+
+
 def test_components_of_text_nodes(spark):
     edges = [("b", "a"), ("c", "b"), ("d", "c"), ("y", "x"), ("z", "z")]
     found = connected_components(spark.createDataFrame(edges, "a string, b string"), scratch_folder(spark, "links"))
